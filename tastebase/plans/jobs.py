@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tastebase.operators import catalog, dedup, store, text_jobs
+from tastebase.operators import captures, catalog, dedup, hours, links, listings, photos, seeds, store, text_jobs
+from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 from tastebase.session import configure, scratch_dir
 from tastebase.sources.tables import read_table
 
@@ -171,3 +172,204 @@ def append_tables(spark, tables_dir, out_dir: str | None = None):
 def audit_json_columns(spark, tables_dir):
     """Violation counts of the stored JSON-text columns."""
     return store.audit_json_columns(_t(spark, tables_dir, "restaurants_json"), _t(spark, tables_dir, "menu_items_json"))
+
+
+# ---------------------------------------------------------------- captures
+
+def flag_error_pages(spark, tables_dir):
+    """Every capture with whether it is an error page."""
+    return captures.flag_error_pages(_t(spark, tables_dir, "captures")).select("capture_id", "is_error")
+
+
+def usable_capture_per_url(spark, tables_dir):
+    """One usable response per fetched URL, with the number of attempts."""
+    return captures.usable_capture_per_url(_t(spark, tables_dir, "captures"))
+
+
+def scan_json_captures(spark, tables_dir, out_dir: str | None = None):
+    """Parse report of JSON API responses; unreadable ones are stored as rejects."""
+    report, rejects = captures.scan_json_captures(_t(spark, tables_dir, "captures"))
+    out_dir = out_dir or scratch_dir(spark, "scan_json_captures")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return report
+
+
+def extract_embedded_json(spark, tables_dir):
+    """JSON embedded in detail pages, per capture and source."""
+    return captures.extract_embedded_json(_t(spark, tables_dir, "captures"))
+
+
+def html_to_text(spark, tables_dir):
+    """Every capture body reduced to text."""
+    return captures.html_text(_t(spark, tables_dir, "captures"))
+
+
+def url_attributes(spark, tables_dir):
+    """Coordinates and provider ids read from capture URLs."""
+    return captures.url_attributes(_t(spark, tables_dir, "captures"))
+
+
+def flatten_payloads(spark, tables_dir):
+    """Valid JSON bodies flattened to dotted-path leaves."""
+    return captures.flatten_payloads(_t(spark, tables_dir, "captures"))
+
+
+def provider_coverage(spark, tables_dir):
+    """Crawl coverage per provider and scraping date."""
+    return captures.provider_coverage(_t(spark, tables_dir, "captures"))
+
+
+def quarantine_records(spark, tables_dir, out_dir: str | None = None):
+    """Unusable detail captures with a reason; stored as a rejects table."""
+    rejects = listings.quarantine_records(_t(spark, tables_dir, "captures"))
+    out_dir = out_dir or scratch_dir(spark, "quarantine_records")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/rejects")
+
+
+# ---------------------------------------------------------------- provider extraction
+
+def google_listings(spark, tables_dir, out_dir: str | None = None):
+    """Listings from Google place pages; incomplete pages are stored as rejects."""
+    rows, rejects = google.listings_and_rejects(_t(spark, tables_dir, "captures"))
+    out_dir = out_dir or scratch_dir(spark, "google_listings")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return rows
+
+
+def grubhub_listings(spark, tables_dir):
+    """Listings from Grubhub search results."""
+    return grubhub.listings(_t(spark, tables_dir, "captures"))
+
+
+def grubhub_menu(spark, tables_dir):
+    """Menu rows from Grubhub restaurant details."""
+    return grubhub.menu(_t(spark, tables_dir, "captures"))
+
+
+def tripadvisor_listings(spark, tables_dir):
+    """Listings from Tripadvisor detail pages."""
+    return tripadvisor.listings(_t(spark, tables_dir, "captures"))
+
+
+def tripadvisor_menu(spark, tables_dir):
+    """Tripadvisor menu rows, one per item price."""
+    return tripadvisor.menu(_t(spark, tables_dir, "captures"))
+
+
+def ubereats_listings(spark, tables_dir):
+    """Uber Eats stores joined to their store page's structured data."""
+    return ubereats.listings(_t(spark, tables_dir, "captures")).drop("detail_capture_id")
+
+
+def ubereats_menu(spark, tables_dir):
+    """Uber Eats menu rows from store page state."""
+    return ubereats.menu(_t(spark, tables_dir, "captures"))
+
+
+def yelp_listings(spark, tables_dir):
+    """Listings from Yelp search hovercards."""
+    return yelp.listings(_t(spark, tables_dir, "captures")).drop("business_url")
+
+
+def yelp_menu(spark, tables_dir):
+    """Yelp menu rows from menu pages."""
+    return yelp.menu(_t(spark, tables_dir, "captures"))
+
+
+def union_providers(spark, tables_dir):
+    """Bag union of the five providers' listings."""
+    return listings.union_providers(_t(spark, tables_dir, "captures"))
+
+
+def compose_addresses(spark, tables_dir):
+    """One-line addresses of every provider's listings."""
+    return listings.compose_addresses(_t(spark, tables_dir, "captures"))
+
+
+def normalize_ratings(spark, tables_dir):
+    """Numeric ratings of every provider's listings, unscaled."""
+    return listings.normalize_ratings(_t(spark, tables_dir, "captures"))
+
+
+def canonical_urls(spark, tables_dir):
+    """Canonical Yelp and Grubhub listing URLs with Yelp's menu and photo URLs."""
+    return listings.canonical_urls(_t(spark, tables_dir, "captures"))
+
+
+def attach_details(spark, tables_dir):
+    """Grubhub and Yelp listings completed from their detail pages."""
+    return listings.attach_details(_t(spark, tables_dir, "captures")).select(
+        "capture_id", "pos", "uuid", "open_closed_time", "description", "images")
+
+
+def normalize_images(spark, tables_dir):
+    """Google place photos as full-size URLs."""
+    return google.normalize_images(_t(spark, tables_dir, "captures"))
+
+
+def collect_photos(spark, tables_dir):
+    """Each listing's photo URLs over its photo pages."""
+    return photos.collect_photos(_t(spark, tables_dir, "captures"))
+
+
+def hours_google(spark, tables_dir):
+    return google.hours(_t(spark, tables_dir, "captures"))
+
+
+def hours_grubhub(spark, tables_dir):
+    return grubhub.hours(_t(spark, tables_dir, "captures"))
+
+
+def hours_tripadvisor(spark, tables_dir):
+    return tripadvisor.hours(_t(spark, tables_dir, "captures"))
+
+
+def hours_ubereats(spark, tables_dir):
+    return ubereats.hours(_t(spark, tables_dir, "captures"))
+
+
+def hours_yelp(spark, tables_dir):
+    return yelp.hours(_t(spark, tables_dir, "captures"))
+
+
+def assemble_week_hours(spark, tables_dir):
+    """Week maps of opening hours for every capture with known days."""
+    return hours.assemble_week_hours(hours.day_rows(_t(spark, tables_dir, "captures")))
+
+
+# ---------------------------------------------------------------- crawl structure
+
+def extract_links(spark, tables_dir):
+    """Absolute follow-up links found in stored pages."""
+    return links.extract_links(_t(spark, tables_dir, "captures"))
+
+
+def distinct_links(spark, tables_dir):
+    """Each follow-up URL once, at its first occurrence."""
+    return links.distinct_links(links.extract_links(_t(spark, tables_dir, "captures")))
+
+
+def next_pages(spark, tables_dir):
+    """Incomplete result sets and whether their next page was captured."""
+    return links.next_pages(_t(spark, tables_dir, "captures"))
+
+
+def listings_without_details(spark, tables_dir):
+    """Listings on result pages whose detail page was never captured."""
+    return links.listings_without_details(_t(spark, tables_dir, "captures"))
+
+
+def reachable_captures(spark, tables_dir):
+    """Captures reachable from the start places, with their level."""
+    return links.reachable_captures(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "start_places"))
+
+
+def match_start_places(spark, tables_dir):
+    """Start places matched exactly to the providers' location suggestions."""
+    return seeds.match_start_places(_t(spark, tables_dir, "start_places"), _t(spark, tables_dir, "captures"))
+
+
+def unmatched_start_places(spark, tables_dir):
+    """Start places whose crawl could not start."""
+    return seeds.unmatched_start_places(_t(spark, tables_dir, "start_places"), _t(spark, tables_dir, "captures"))
