@@ -94,7 +94,8 @@ def menu(captures: DataFrame) -> DataFrame:
     """One row per item price, once per listing that has a menu provider."""
     with_menu = (raw_listings(captures)
                  .filter(F.lower(F.col("r.menu.has_provider")) == "true")
-                 .select("capture_id", F.col("r.external_reference.id").alias("restaurant_uuid")))
+                 .select("capture_id", F.col("pos").alias("listing_pos"),
+                         F.col("r.external_reference.id").alias("restaurant_uuid")))
     entries = manifest_entries(captures).filter("has_session")
     menus = (entries.filter(F.col("entry.data").contains(MENU_KEY))
              .select("capture_id", F.posexplode(F.from_json("entry.data", MENU_SCHEMA)[MENU_KEY]["providerMenu"]["menu"])
@@ -109,7 +110,7 @@ def menu(captures: DataFrame) -> DataFrame:
     rows = prices.select("capture_id", "menu_pos", "section_pos", "item_pos", "price_pos",
                          name.alias("name"), F.coalesce("item_description", F.lit("")).alias("description"))
     return with_menu.join(rows, "capture_id").select(
-        "capture_id", "restaurant_uuid",
+        "capture_id", "restaurant_uuid", F.col("listing_pos").cast("int").alias("listing_pos"),
         *[F.col(c).cast("int").alias(c) for c in ("menu_pos", "section_pos", "item_pos", "price_pos")],
         F.md5(F.upper(F.col("name"))).alias("uuid"), "name", "description",
         empty_strings().alias("images"))

@@ -117,10 +117,11 @@ def menu(captures: DataFrame) -> DataFrame:
                        F.posexplode(F.from_json("state", STATE_SCHEMA)["queries"]).alias("query_pos", "q"))
                .filter(F.col("q.queryHash").contains(STORE_QUERY)))
     sections = queries.select("capture_id", "parent_key", "query_pos",
-                              F.explode("q.state.data.catalogSectionsMap").alias("section_key", "entries"))
-    entries = sections.select("capture_id", "parent_key", "query_pos", "section_key",
+                              F.posexplode("q.state.data.catalogSectionsMap").alias("section_pos", "section_key",
+                                                                                    "entries"))
+    entries = sections.select("capture_id", "parent_key", "query_pos", "section_pos", "section_key",
                               F.posexplode("entries").alias("entry_pos", "e"))
-    items = entries.select("capture_id", "parent_key", "query_pos", "section_key", "entry_pos",
+    items = entries.select("capture_id", "parent_key", "query_pos", "section_pos", "section_key", "entry_pos",
                            F.posexplode("e.payload.standardItemsPayload.catalogItems").alias("item_pos", "i"))
     image = F.col("i.imageUrl")
     return items.select(
@@ -129,7 +130,8 @@ def menu(captures: DataFrame) -> DataFrame:
         F.col("i.uuid").alias("uuid"), F.col("parent_key").alias("restaurant_uuid"),
         F.col("i.title").alias("name"),
         F.coalesce(F.col("i.itemDescription"), F.lit("")).alias("description"),
-        F.when(image.isNotNull() & (ustrip(image) != ""), F.array(image)).otherwise(empty_strings()).alias("images"))
+        F.when(image.isNotNull() & (ustrip(image) != ""), F.array(image)).otherwise(empty_strings()).alias("images"),
+        F.col("section_pos").cast("int").alias("section_pos"))
 
 
 def store_links(captures: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tastebase.operators import captures, catalog, dedup, hours, links, listings, photos, seeds, store, text_jobs
+from tastebase.operators import (captures, catalog, dedup, feed, hours, links, listings, photos, seeds, store,
+                                 text_jobs)
+from tastebase.operators.ids import max_id
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
+from tastebase.plans import catalog_build
 from tastebase.session import configure, scratch_dir
 from tastebase.sources.tables import read_table
 
@@ -254,7 +257,7 @@ def tripadvisor_listings(spark, tables_dir):
 
 def tripadvisor_menu(spark, tables_dir):
     """Tripadvisor menu rows, one per item price."""
-    return tripadvisor.menu(_t(spark, tables_dir, "captures"))
+    return tripadvisor.menu(_t(spark, tables_dir, "captures")).drop("listing_pos")
 
 
 def ubereats_listings(spark, tables_dir):
@@ -264,7 +267,7 @@ def ubereats_listings(spark, tables_dir):
 
 def ubereats_menu(spark, tables_dir):
     """Uber Eats menu rows from store page state."""
-    return ubereats.menu(_t(spark, tables_dir, "captures"))
+    return ubereats.menu(_t(spark, tables_dir, "captures")).drop("section_pos")
 
 
 def yelp_listings(spark, tables_dir):
@@ -373,3 +376,113 @@ def match_start_places(spark, tables_dir):
 def unmatched_start_places(spark, tables_dir):
     """Start places whose crawl could not start."""
     return seeds.unmatched_start_places(_t(spark, tables_dir, "start_places"), _t(spark, tables_dir, "captures"))
+
+
+# ---------------------------------------------------------------- item feed
+
+def route_items(spark, tables_dir, out_dir: str | None = None):
+    """Feed records split by target table; each target's records stored in its own folder."""
+    routed = feed.route_items(_t(spark, tables_dir, "item_feed"))
+    out_dir = out_dir or scratch_dir(spark, "route_items")
+    routed.filter(F.col("target_table").isNotNull()).write.mode("overwrite") \
+        .partitionBy("target_table").parquet(f"{out_dir}/routed")
+    routed.filter(F.col("target_table").isNull()).select("feed_id", "record") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return routed.select("feed_id", "target_table")
+
+
+def conform_values(spark, tables_dir):
+    """Scalar members of every feed record, conformed."""
+    return feed.conform_values(feed.distinct_records(_t(spark, tables_dir, "item_feed")))
+
+
+def profile_column_types(spark, tables_dir):
+    """Integer/float/text profile of every feed key's values."""
+    return feed.profile_column_types(feed.conform_values(feed.distinct_records(_t(spark, tables_dir, "item_feed"))))
+
+
+def evolve_schema(spark, tables_dir, out_dir: str | None = None):
+    """Stored listing columns widened with the feed's keys; the widened table is stored."""
+    report, widened = feed.evolve_schema(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "item_feed"))
+    out_dir = out_dir or scratch_dir(spark, "evolve_schema")
+    widened.write.mode("overwrite").parquet(f"{out_dir}/restaurants")
+    return report
+
+
+def upsert_by_uuid(spark, tables_dir, out_dir: str | None = None):
+    """Stored listings merged with the feed's listings by uuid, written as a new snapshot."""
+    merged = feed.upsert_by_uuid(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "item_feed"))
+    out_dir = out_dir or scratch_dir(spark, "upsert_by_uuid")
+    merged.write.mode("overwrite").parquet(f"{out_dir}/restaurants")
+    return spark.read.parquet(f"{out_dir}/restaurants")
+
+
+def assign_ids(spark, tables_dir):
+    """New listing ids for the feed's listings, after the stored maximum."""
+    return feed.assign_listing_ids(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "item_feed"))
+
+
+def resolve_menu_parent(spark, tables_dir):
+    """Feed menu rows with the first stored listing id of their restaurant."""
+    return feed.resolve_menu_parent(_t(spark, tables_dir, "item_feed"), _t(spark, tables_dir, "restaurants"))
+
+
+def orphan_menu_rows(spark, tables_dir):
+    """Feed menu rows whose restaurant is not stored."""
+    return feed.orphan_menu_rows(_t(spark, tables_dir, "item_feed"), _t(spark, tables_dir, "restaurants"))
+
+
+def cap_items(spark, tables_dir):
+    """Feed items kept under the per-provider item budget."""
+    return feed.cap_items(_t(spark, tables_dir, "item_feed"))
+
+
+# ---------------------------------------------------------------- loads and the whole run
+
+def _load(spark, tables_dir, provider, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    out_dir = out_dir or scratch_dir(spark, f"load_{provider}")
+    new = catalog_build.load_provider(
+        _t(spark, tables_dir, "captures"), _t(spark, tables_dir, "geocodes"), _t(spark, tables_dir, "restaurants"),
+        provider, out_dir, run_ts,
+        rating_floor=max_id(_t(spark, tables_dir, "rating")), menu_floor=max_id(_t(spark, tables_dir, "menu_items")))
+    return new.select("id", *catalog_build.LISTING_COLUMNS)
+
+
+def load_google(spark, tables_dir, out_dir: str | None = None):
+    """Google place pages loaded as a batch: listings, hours, photos, geocodes, ids, ratings."""
+    return _load(spark, tables_dir, google.PROVIDER, out_dir)
+
+
+def load_grubhub(spark, tables_dir, out_dir: str | None = None):
+    """Grubhub crawl loaded as a batch, with menus."""
+    return _load(spark, tables_dir, grubhub.PROVIDER, out_dir)
+
+
+def load_tripadvisor(spark, tables_dir, out_dir: str | None = None):
+    """Tripadvisor crawl loaded as a batch, with menus."""
+    return _load(spark, tables_dir, tripadvisor.PROVIDER, out_dir)
+
+
+def load_ubereats(spark, tables_dir, out_dir: str | None = None):
+    """Uber Eats crawl loaded as a batch, with menus; shops that are not restaurants dropped."""
+    return _load(spark, tables_dir, ubereats.PROVIDER, out_dir)
+
+
+def load_yelp(spark, tables_dir, out_dir: str | None = None):
+    """Yelp crawl loaded as a batch, with menus."""
+    return _load(spark, tables_dir, yelp.PROVIDER, out_dir)
+
+
+def build_catalog(spark, tables_dir, out_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS):
+    """The whole run: every provider's captures loaded into an empty store, then consolidated.
+
+    Also stores the start places whose crawl could not start, next to the catalog.
+    """
+    out_dir = out_dir or scratch_dir(spark, "build_catalog")
+    caps = _t(spark, tables_dir, "captures")
+    catalog_build.build_catalog(caps, _t(spark, tables_dir, "geocodes"), out_dir, run_ts)
+    seeds.unmatched_start_places(_t(spark, tables_dir, "start_places"), caps) \
+        .write.mode("overwrite").parquet(f"{out_dir}/catalog/unmatched_start_places")
+    stored = spark.read.parquet(f"{out_dir}/catalog/restaurants")
+    return stored.select("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude",
+                         "scraping_date", "url")
