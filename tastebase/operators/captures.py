@@ -203,3 +203,43 @@ def provider_coverage(captures: DataFrame) -> DataFrame:
                  F.count_if(F.col("kind") == "detail").alias("detail_captures"),
                  F.count_if(err).alias("error_captures"),
                  F.count_distinct(F.when(F.col("kind") == "detail", F.col("parent_key"))).alias("listings")))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
+
+_IS_ERROR = """(status = 503
+  OR COALESCE(regexp_matches(body, '<h1\\b[^>]*>\\s*This page is not available\\s*</h1>'), false)
+  OR COALESCE(regexp_matches(body, '<p\\b[^>]*>\\s*Oops! Something went wrong\\. Please try again\\.\\s*</p>'), false))"""
+
+FLAG_ERROR_PAGES_SQL = f"""
+SELECT capture_id, COALESCE({_IS_ERROR}, false) AS is_error FROM captures
+"""
+
+USABLE_CAPTURE_PER_URL_SQL = f"""
+SELECT provider, url, min(capture_id) FILTER (WHERE status = 200 AND body IS NOT NULL AND NOT {_IS_ERROR}) AS capture_id,
+       count(*) AS attempts
+FROM captures GROUP BY provider, url
+HAVING min(capture_id) FILTER (WHERE status = 200 AND body IS NOT NULL AND NOT {_IS_ERROR}) IS NOT NULL
+"""
+
+PROVIDER_COVERAGE_SQL = f"""
+SELECT provider, scraping_date, count(*) AS captures, count(*) FILTER (WHERE kind = 'detail') AS detail_captures,
+       count(*) FILTER (WHERE COALESCE({_IS_ERROR}, false)) AS error_captures,
+       count(DISTINCT parent_key) FILTER (WHERE kind = 'detail') AS listings
+FROM captures GROUP BY provider, scraping_date
+"""
+
+URL_ATTRIBUTES_SQL = """
+WITH s AS (
+  SELECT capture_id, url,
+         list_filter(string_split(final_url, '/'), lambda x: contains(x, '@'))[1] AS seg,
+         contains(url, 'Restaurant_Review') AS review,
+         string_split(string_split(url, 'Restaurant_Review')[-1], '-') AS parts
+  FROM captures)
+SELECT capture_id,
+       TRY_CAST(replace(string_split(seg, ',')[1], '@', '') AS DOUBLE) AS latitude,
+       TRY_CAST(string_split(seg, ',')[2] AS DOUBLE) AS longitude,
+       CASE WHEN review THEN replace(parts[2], 'g', '') END AS geo_id,
+       CASE WHEN review THEN replace(parts[3], 'd', '') END AS detail_id
+FROM s WHERE seg IS NOT NULL OR review
+"""

@@ -88,3 +88,56 @@ def content_keys(menu: DataFrame) -> DataFrame:
         content_key(F.col("name")).alias("title_key"),
         content_key(F.concat(F.col("restaurant_uuid"), F.col("name"))).alias("listing_title_key"),
         content_key(F.col("restaurant_uuid")).alias("listing_key"))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
+
+LATEST_LISTING_SQL = """
+SELECT uuid, id, provider, name, rating, scraping_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY id DESC) AS rn FROM restaurants) WHERE rn = 1
+"""
+
+GEOCODE_ENRICH_SQL = """
+SELECT r.id, r.address, g.latitude, g.longitude,
+       CASE WHEN g.latitude IS NOT NULL AND g.longitude IS NOT NULL
+            THEN {'x': g.latitude, 'y': g.longitude} END AS location
+FROM restaurants r LEFT JOIN geocodes g ON g.address = r.address
+"""
+
+MISSING_GEOCODES_SQL = """
+SELECT address, count(*) AS listings FROM restaurants r
+WHERE address IS NOT NULL AND NOT EXISTS (SELECT 1 FROM geocodes g WHERE g.address = r.address)
+GROUP BY address
+"""
+
+RATING_HISTORY_SQL = """
+SELECT id AS restaurant_id, md5(upper(trim(uuid))) AS uuid, provider, rating, uuid AS restaurant_uuid,
+       latitude, longitude, TIMESTAMP '2026-09-01 00:00:00' AS created_at
+FROM restaurants
+"""
+
+ORPHAN_RATING_ROWS_SQL = """
+SELECT id, restaurant_id, restaurant_uuid, provider, created_at FROM rating t
+WHERE NOT EXISTS (SELECT 1 FROM restaurants r WHERE r.id = t.restaurant_id)
+"""
+
+RATING_TIMELINE_SQL = """
+SELECT restaurant_uuid, provider, count(*) AS observations, min(created_at) AS first_at, max(created_at) AS last_at,
+       max(CASE WHEN rn = 1 THEN rating END) AS latest_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_uuid, provider ORDER BY created_at DESC, id DESC) AS rn
+      FROM rating)
+GROUP BY restaurant_uuid, provider
+"""
+
+DROP_NON_RESTAURANTS_SQL = """
+SELECT id, provider, uuid FROM restaurants
+WHERE NOT (provider = 'ubereats' AND COALESCE(list_has_any(types, ['Convenience', 'Retail']), false))
+"""
+
+CONTENT_KEYS_SQL = """
+SELECT id,
+       md5(upper(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) AS title_key,
+       md5(upper(regexp_replace(restaurant_uuid || name, '^\\s+|\\s+$', '', 'g'))) AS listing_title_key,
+       md5(upper(regexp_replace(restaurant_uuid, '^\\s+|\\s+$', '', 'g'))) AS listing_key
+FROM menu_items
+"""

@@ -196,3 +196,33 @@ def cap_items(feed: DataFrame, budget: int = ITEM_BUDGET, capped=CAPPED_PROVIDER
     kept_capped = ranked.filter(F.col("_rank") <= budget).select("feed_id", "item_provider")
     rest = items.filter(~F.coalesce(is_capped, F.lit(False)))
     return kept_capped.unionByName(rest)
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
+
+_ONE_COPY = "(SELECT * FROM item_feed QUALIFY row_number() OVER (PARTITION BY feed_id) = 1)"
+_SHEET = ("CASE WHEN json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.SHEET') = 'VARCHAR' "
+          "THEN json_extract_string(record, '$.SHEET') END")
+
+ROUTE_ITEMS_SQL = f"""
+SELECT feed_id, {_SHEET} AS target_table FROM {_ONE_COPY}
+"""
+
+ASSIGN_IDS_SQL = f"""
+SELECT feed_id, (SELECT max(id) FROM restaurants) + row_number() OVER (ORDER BY feed_id) AS id
+FROM {_ONE_COPY} WHERE {_SHEET} = 'restaurants'
+"""
+
+RESOLVE_MENU_PARENT_SQL = f"""
+SELECT f.feed_id, f.restaurant_uuid, p.restaurant_id
+FROM (SELECT feed_id, json_extract_string(record, '$.restaurant_uuid') AS restaurant_uuid
+      FROM {_ONE_COPY} WHERE {_SHEET} = 'menu_items') f
+JOIN (SELECT uuid, min(id) AS restaurant_id FROM restaurants GROUP BY uuid) p ON p.uuid = f.restaurant_uuid
+"""
+
+ORPHAN_MENU_ROWS_SQL = f"""
+SELECT f.feed_id, f.restaurant_uuid
+FROM (SELECT feed_id, json_extract_string(record, '$.restaurant_uuid') AS restaurant_uuid
+      FROM {_ONE_COPY} WHERE {_SHEET} = 'menu_items') f
+WHERE NOT EXISTS (SELECT 1 FROM restaurants r WHERE r.uuid = f.restaurant_uuid)
+"""

@@ -65,9 +65,8 @@ def compose_address(a: Column) -> Column:
                                part("addressCountry")))
 
 
-def latest_store_data(captures: DataFrame) -> DataFrame:
+def latest_store_data(sd: DataFrame) -> DataFrame:
     """Per store key, the valid structured data of its highest capture_id."""
-    sd = structured_data(captures)
     return (sd.groupBy("parent_key")
             .agg(F.max_by(F.struct("capture_id", "ld"), F.col("capture_id")).alias("d"))
             .select(F.col("parent_key").alias("uuid"), F.col("d.capture_id").alias("detail_capture_id"),
@@ -76,9 +75,14 @@ def latest_store_data(captures: DataFrame) -> DataFrame:
 
 def listings(captures: DataFrame) -> DataFrame:
     """Feed stores joined to their store page's structured data; a store without one gives no row."""
+    return join_store_data(feed_stores(captures), structured_data(captures))
+
+
+def join_store_data(stores: DataFrame, sd: DataFrame) -> DataFrame:
+    """Join feed stores to the latest valid structured data of their store page."""
     ld = F.col("ld")
     images = string_or_list(ld["image"])
-    joined = feed_stores(captures).join(latest_store_data(captures), "uuid", "inner")
+    joined = stores.join(latest_store_data(sd), "uuid", "inner")
     return joined.select(
         "capture_id", "pos", "uuid", "name",
         compose_address(ld["address"]).alias("address"),

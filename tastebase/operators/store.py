@@ -72,3 +72,24 @@ def audit_json_columns(restaurants_json: DataFrame, menu_items_json: DataFrame)
             .unionByName(row(listing, "restaurants_json", "images", "v_images"))
             .unionByName(row(listing, "restaurants_json", "types", "v_types"))
             .unionByName(row(menu, "menu_items_json", "images", "v_images")))
+
+
+# ---------------------------------------------------------------- the same result stated in SQL (DuckDB)
+
+AUDIT_JSON_COLUMNS_SQL = """
+SELECT 'restaurants_json' AS table_name, 'open_closed_time' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE open_closed_time IS NULL OR NOT json_valid(open_closed_time)) AS violations
+FROM restaurants_json
+UNION ALL
+SELECT 'restaurants_json', 'images', count(*),
+       count(*) FILTER (WHERE NOT COALESCE(CASE WHEN json_valid(images) THEN json_type(images) = 'ARRAY' END, false))
+FROM restaurants_json
+UNION ALL
+SELECT 'restaurants_json', 'types', count(*),
+       count(*) FILTER (WHERE NOT COALESCE(CASE WHEN json_valid(types) THEN json_type(types) = 'ARRAY' END, false))
+FROM restaurants_json
+UNION ALL
+SELECT 'menu_items_json', 'images', count(*),
+       count(*) FILTER (WHERE NOT COALESCE(CASE WHEN json_valid(images) THEN json_type(images) = 'ARRAY' END, false))
+FROM menu_items_json
+"""

@@ -16,7 +16,8 @@ from tastebase.operators.ids import max_id
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 from tastebase.plans import catalog_build
 from tastebase.session import configure, scratch_dir
-from tastebase.sources.tables import read_table
+from tastebase.sources.tables import read_table, table_path
+from tastebase.streaming import ingest
 
 # Load time stamped on rating observations by the catalog jobs unless given.
 DEFAULT_RUN_TS = "2026-09-01 00:00:00"
@@ -486,3 +487,18 @@ def build_catalog(spark, tables_dir, out_dir: str | None = None, run_ts: str = D
     stored = spark.read.parquet(f"{out_dir}/catalog/restaurants")
     return stored.select("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude",
                          "scraping_date", "url")
+
+
+# ---------------------------------------------------------------- streaming loads
+
+def capture_stream_ingest(spark, tables_dir, out_dir: str | None = None):
+    """Listings extracted from the captures table read as a stream."""
+    out_dir = out_dir or scratch_dir(spark, "capture_stream_ingest")
+    return ingest.capture_stream_ingest(spark, table_path(tables_dir, "captures"), out_dir)
+
+
+def incremental_ingest(spark, tables_dir, out_dir: str | None = None):
+    """The item feed loaded as a stream into the store; returns the stored feed listings."""
+    out_dir = out_dir or scratch_dir(spark, "incremental_ingest")
+    return ingest.incremental_ingest(spark, table_path(tables_dir, "item_feed"), _t(spark, tables_dir, "geocodes"),
+                                     _t(spark, tables_dir, "restaurants"), out_dir)

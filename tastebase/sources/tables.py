@@ -27,3 +27,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table from ``tables_dir``."""
     configure(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet table as a file stream.
+
+    A folder streams its files as they appear.  A table stored as one file
+    is streamed through a glob on its name, with its folder as base path.
+    """
+    configure(spark)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
