@@ -29,15 +29,20 @@ def attr_is(attr: str, value: str) -> str:
 
 
 def first_inner(body, tag: str, attr_regex: str = "") -> Column:
-    """Inner markup of the first ``tag`` element matching the attributes, else NULL."""
-    pattern = f"(?s){open_tag(tag, attr_regex)}(.*?)</{tag}>"
+    """Inner markup of the first ``tag`` element matching the attributes, else NULL.
+
+    An element left open by a page cut short runs to the end of the text, as
+    a lenient HTML parser reads it.
+    """
+    pattern = f"(?s){open_tag(tag, attr_regex)}(.*?)(?:</{tag}>|\\z)"
     body = col_of(body)
     return F.when(body.rlike(pattern), F.regexp_extract(body, pattern, 1))
 
 
 def all_inner(body, tag: str, attr_regex: str = "") -> Column:
     """Inner markup of every ``tag`` element matching the attributes, in order."""
-    return F.regexp_extract_all(col_of(body), F.lit(f"(?s){open_tag(tag, attr_regex)}(.*?)</{tag}>"), F.lit(1))
+    return F.regexp_extract_all(col_of(body), F.lit(f"(?s){open_tag(tag, attr_regex)}(.*?)(?:</{tag}>|\\z)"),
+                                F.lit(1))
 
 
 def first_tag(body, tag: str, attr_regex: str = "") -> Column:

@@ -74,7 +74,7 @@ def hours(captures: DataFrame) -> DataFrame:
     pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
     table = first_inner(F.col("body"), "table", class_has("fontBodyMedium"))
     rows = pages.select("capture_id", F.posexplode(all_inner(table, "tr")).alias("pos", "tr"))
-    cells = F.regexp_extract_all(F.col("tr"), F.lit("(?s)(<td\\b[^>]*>.*?</td>)"), F.lit(1))
+    cells = F.regexp_extract_all(F.col("tr"), F.lit("(?s)(<td\\b[^>]*>.*?(?:</td>|\\z))"), F.lit(1))
     first_cell = F.try_element_at(cells, F.lit(1))
     second_tag = F.regexp_extract(F.try_element_at(cells, F.lit(2)), open_tag("td"), 0)
     day = element_text(first_inner(first_cell, "div"))
