@@ -80,10 +80,10 @@ def next_pages(captures: DataFrame) -> DataFrame:
                   (F.col("page_no") + 1).cast("string").alias("next_cursor"), (F.col("page_no") + 1).alias("next_page_no"),
                   F.lit(None).cast("string").alias("next_href")))
     ts = (ok_pages(captures_of(captures, tripadvisor.PROVIDER, "search"))
-          .select("capture_id", "provider", "kind", "start_place", "parent_key",
+          .select("capture_id", "provider", "kind", "start_place", "parent_key", "url",
                   tripadvisor.next_link(F.col("body")).alias("next_href"))
           .filter(F.col("next_href").isNotNull())
-          .select("capture_id", "provider", "kind", "start_place", "parent_key",
+          .select("capture_id", "provider", "kind", "start_place", "parent_key", "url",
                   F.col("next_href").alias("next_cursor"), F.lit(None).cast("int").alias("next_page_no"),
                   "next_href"))
     paged = gh.unionByName(ue).unionByName(yp)
@@ -94,12 +94,15 @@ def next_pages(captures: DataFrame) -> DataFrame:
         .withColumn("_hit", F.lit(True))
     paged_flag = paged.join(by_place, ["provider", "kind", "start_place", "next_page_no"], "left")
     photo_flag = ph.join(by_parent, ["provider", "kind", "parent_key", "next_page_no"], "left")
-    link_keys = keys.select("provider", "kind", "start_place", F.col("url").alias("_url"))
-    link_hits = (ts.join(link_keys, ["provider", "kind", "start_place"], "inner")
-                 .filter(F.col("_url").endswith(F.col("next_href")))
-                 .select("capture_id").distinct().withColumn("_hit", F.lit(True)))
-    link_flag = ts.join(link_hits, "capture_id", "left")
-    out = paged_flag.unionByName(photo_flag).unionByName(link_flag)
+    # The next page of a link is fetched as the page's scheme and host plus the href, so an
+    # exact-key join finds it; joining every page of a start place to every other would
+    # emit all pairs within a busy start place.
+    fetched = keys.select("provider", "kind", "start_place", F.col("url").alias("_next_url")).distinct() \
+        .withColumn("_hit", F.lit(True))
+    link_flag = (ts.withColumn("_next_url", absolute(F.col("url"), F.col("next_href")))
+                 .join(fetched, ["provider", "kind", "start_place", "_next_url"], "left"))
+    out = paged_flag.unionByName(photo_flag, allowMissingColumns=True).unionByName(link_flag,
+                                                                                   allowMissingColumns=True)
     return out.select("capture_id", "provider", "next_cursor", F.coalesce("_hit", F.lit(False)).alias("captured"))
 
 
