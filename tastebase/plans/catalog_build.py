@@ -68,7 +68,7 @@ def provider_listings(captures: DataFrame, provider: str) -> DataFrame:
     elif provider == tripadvisor.PROVIDER:
         rows = tripadvisor.listings(captures)
         week = assemble_week_hours(tripadvisor.hours(captures).withColumn("provider", F.lit(provider)))
-        pics = (collect_photos(captures).filter(F.col("provider") == provider)
+        pics = (collect_photos(captures.filter(F.col("provider") == provider))
                 .select(F.col("parent_key").alias("uuid"), "images"))
         rows = (rows.join(week.select("capture_id", "uuid", "open_closed_time"), ["capture_id", "uuid"], "left")
                 .join(pics, "uuid", "left")

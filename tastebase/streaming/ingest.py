@@ -139,73 +139,83 @@ def feed_listing_rows(records: DataFrame) -> DataFrame:
 LISTING_SCHEMA = ("feed_id long, id long, provider string, uuid string, name string, address string, "
                   "description string, url string, rating double, scraping_date date, latitude double, "
                   "longitude double, batch_id int")
-SEEN_SCHEMA = "feed_id long, batch_id int"
 MENU_SCHEMA = "feed_id long, id long, restaurant_id long, batch_id int"
 REJECT_SCHEMA = "feed_id long, restaurant_uuid string, batch_id int"
-RATING_SCHEMA = "id long, batch_id int"
+SOURCE_SCHEMA = "feed_id long, restaurant_uuid string, v string, batch_id int"
+MARK_SCHEMA = "listing_max long, rating_max long, menu_max long, batch_id int"
 
 
 def incremental_ingest(spark: SparkSession, feed_path: str, geocodes: DataFrame, restaurants: DataFrame,
                        out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the item feed as a stream into the store below ``out_dir``; returns the stored feed listings.
 
-    Per micro-batch: drop feed ids already stored, store listings (geocoded by
-    exact address, ids after the stored maximum in feed order, extra keys as
-    string columns), one rating row per new listing, and menu rows attached
-    to the lowest stored or new listing id of their restaurant_uuid.  Menu
-    rows without a listing go to ``menu_rejects`` and are retried by every
-    later batch.
+    Redelivered feed ids are dropped by the stream's own deduplication state
+    (kept in the checkpoint's state store).  Per micro-batch: store listings
+    (geocoded by exact address, ids after the stored maximum in feed order,
+    extra keys as string columns), one rating row per new listing, and menu
+    rows attached to the lowest stored or new listing id of their
+    restaurant_uuid.  Menu rows without a listing go to ``menu_rejects`` and
+    are retried by every later batch.  Id high-water marks are kept per batch
+    in a one-row table, so no batch re-reads earlier listings to number its own.
     """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     base_max = restaurants.agg(F.max("id")).first()[0] or 0
     stored_keys = restaurants.select("uuid", "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = feed.distinct_records(batch)
-        seen = _earlier(spark, out_dir, "seen", batch_id, SEEN_SCHEMA).select("feed_id")
-        recs = recs.join(seen, "feed_id", "left_anti")
-        _write_batch(recs.select("feed_id"), out_dir, "seen", batch_id)
-
-        earlier = _earlier(spark, out_dir, "restaurants", batch_id, LISTING_SCHEMA)
-        start = max(base_max, earlier.agg(F.max("id")).first()[0] or 0)
+        marks = _earlier(spark, out_dir, "id_marks", batch_id, MARK_SCHEMA) \
+            .agg(F.max("listing_max").alias("l"), F.max("rating_max").alias("r"), F.max("menu_max").alias("m")) \
+            .first()
+        start = max(base_max, marks.l or 0)
         rows = feed_listing_rows(recs.filter(F.col("sheet") == feed.LISTINGS))
         rows = catalog.geocode_enrich(rows, geocodes)
         numbered = assign_ids(rows, "feed_id", start)
         extra_keys = sorted(r.k for r in numbered.select(F.explode(F.map_keys("extras")).alias("k")).distinct()
                             .collect())
-        stored = numbered.select("feed_id", "id", *[c for c in FEED_LISTING_FIELDS], "location",
+        stored = numbered.select("feed_id", "id", *FEED_LISTING_FIELDS, "location",
                                  *[F.col("extras")[k].alias(k) for k in extra_keys])
         _write_batch(stored, out_dir, "restaurants", batch_id)
         new = spark.read.parquet(_batch_path(out_dir, "restaurants", batch_id))
 
-        ratings_before = _earlier(spark, out_dir, "rating", batch_id, RATING_SCHEMA)
-        rating_start = ratings_before.agg(F.max("id")).first()[0] or 0
-        rating = assign_ids(catalog.rating_history(new, F.current_timestamp()), "restaurant_id", rating_start)
+        rating = assign_ids(catalog.rating_history(new, F.current_timestamp()), "restaurant_id", marks.r or 0)
         _write_batch(rating, out_dir, "rating", batch_id)
 
         menus = recs.filter(F.col("sheet") == feed.MENU_ITEMS).select(
-            "feed_id", feed.field("restaurant_uuid").alias("restaurant_uuid"), "v")
+            "feed_id", feed.field("restaurant_uuid").alias("restaurant_uuid"), F.to_json("v").alias("v"))
+        _write_batch(menus, out_dir, "menu_source", batch_id)
         attached_before = _earlier(spark, out_dir, "menu_items", batch_id, MENU_SCHEMA).select("feed_id")
-        retry = (_earlier(spark, out_dir, "menu_rejects", batch_id, REJECT_SCHEMA)
-                 .join(attached_before, "feed_id", "left_anti").select("feed_id", "restaurant_uuid")
-                 .join(_earlier(spark, out_dir, "menu_source", batch_id, "feed_id long, v string, batch_id int")
-                       .select("feed_id", "v"), "feed_id", "left"))
-        _write_batch(menus.select("feed_id", F.to_json("v").alias("v")), out_dir, "menu_source", batch_id)
-        pending = menus.select("feed_id", "restaurant_uuid", F.to_json("v").alias("v")).unionByName(retry)
-        known = (stored_keys.unionByName(earlier.select("uuid", "id")).unionByName(new.select("uuid", "id"))
+        retry = (_earlier(spark, out_dir, "menu_rejects", batch_id, REJECT_SCHEMA).select("feed_id")
+                 .join(attached_before, "feed_id", "left_anti")
+                 .join(_earlier(spark, out_dir, "menu_source", batch_id, SOURCE_SCHEMA)
+                       .select("feed_id", "restaurant_uuid", "v"), "feed_id"))
+        pending = menus.unionByName(retry)
+        wanted = pending.select("restaurant_uuid").distinct().withColumnRenamed("restaurant_uuid", "uuid")
+        earlier = _earlier(spark, out_dir, "restaurants", batch_id, LISTING_SCHEMA).select("uuid", "id")
+        known = (stored_keys.unionByName(earlier).unionByName(new.select("uuid", "id"))
+                 .join(wanted, "uuid", "left_semi")
                  .groupBy("uuid").agg(F.min("id").alias("restaurant_id")))
         linked = pending.join(known.withColumnRenamed("uuid", "restaurant_uuid"), "restaurant_uuid", "left")
-        attached = linked.filter(F.col("restaurant_id").isNotNull())
-        menu_rows = attached.select(
+        menu_rows = linked.filter(F.col("restaurant_id").isNotNull()).select(
             "feed_id", "restaurant_id", "restaurant_uuid",
             F.get_json_object("v", "$.uuid").alias("uuid"), F.get_json_object("v", "$.name").alias("name"),
             F.coalesce(F.get_json_object("v", "$.description"), F.lit("")).alias("description"))
-        menus_before = _earlier(spark, out_dir, "menu_items", batch_id, MENU_SCHEMA)
-        menu_start = menus_before.agg(F.max("id")).first()[0] or 0
-        _write_batch(assign_ids(menu_rows, "feed_id", menu_start), out_dir, "menu_items", batch_id)
+        menu_rows = assign_ids(menu_rows, "feed_id", marks.m or 0)
+        _write_batch(menu_rows, out_dir, "menu_items", batch_id)
         _write_batch(linked.filter(F.col("restaurant_id").isNull()).select("feed_id", "restaurant_uuid"),
                      out_dir, "menu_rejects", batch_id)
-
-    _run(read_stream(spark, feed_path, max_files_per_trigger), handle, f"{out_dir}/_checkpoint")
+        written = {t: spark.read.parquet(_batch_path(out_dir, t, batch_id)).agg(F.max("id")).first()[0]
+                   for t in ("restaurants", "rating", "menu_items")}
+        mark = spark.createDataFrame([(max(start, written["restaurants"] or 0),
+                                       max(marks.r or 0, written["rating"] or 0),
+                                       max(marks.m or 0, written["menu_items"] or 0))],
+                                     "listing_max long, rating_max long, menu_max long")
+        _write_batch(mark, out_dir, "id_marks", batch_id)
+
+    stream = read_stream(spark, feed_path, max_files_per_trigger).dropDuplicates(["feed_id"])
+    _run(stream, handle, f"{out_dir}/_checkpoint")
     return stored_feed_listings(spark, out_dir)
 
 

@@ -52,3 +52,42 @@ def test_feed_restart_adds_nothing_twice(spark, small, scratch):
     # a third run with no new files changes nothing
     third = ingest.incremental_ingest(spark, src_dir, geocodes, restaurants, out).collect()
     assert sorted(third) == sorted(again_rows)
+
+
+def test_menu_rows_wait_for_their_listing(spark, scratch):
+    # made-up feed: a menu row arrives one file before its listing
+    import json
+    rows = [
+        [(1, {"SHEET": "menu_items", "uuid": "m1", "restaurant_uuid": "late", "name": "Soup"}),
+         (2, {"SHEET": "restaurants", "provider": "yelp_com", "uuid": "early", "name": "A\\\\B", "rating": "None",
+              "address": "1 Main St", "scraping date": "2026-03-02", "phone number ": "555"}),
+         (3, {"SHEET": "menu_items", "uuid": "m2", "restaurant_uuid": "early", "name": "Tea"})],
+        [(4, {"SHEET": "restaurants", "provider": "grubhub", "uuid": "late", "name": "B", "rating": "4.5",
+              "address": "2 Oak St", "scraping_date": "2026-03-03"}),
+         (2, {"SHEET": "restaurants", "provider": "yelp_com", "uuid": "early", "name": "A\\\\B", "rating": "None",
+              "address": "1 Main St", "scraping date": "2026-03-02", "phone number ": "555"})],
+    ]
+    src = f"{scratch}/feed"
+    schema = "feed_id long, emitted_at timestamp_ntz, provider string, record string"
+    for i, part in enumerate(rows):
+        spark.createDataFrame([(fid, None, None, json.dumps(rec)) for fid, rec in part], schema) \
+            .coalesce(1).write.parquet(f"{src}/part{i}")
+    flat = f"{scratch}/flat"
+    os.makedirs(flat)
+    for i in range(len(rows)):
+        files = [f for f in os.listdir(f"{src}/part{i}") if f.endswith(".parquet")]
+        os.link(f"{src}/part{i}/{files[0]}", f"{flat}/part{i}.parquet")
+    geocodes = spark.createDataFrame([("2 Oak St", 1.0, 2.0)], "address string, latitude double, longitude double")
+    stored = spark.createDataFrame([(7, "other")], "id long, uuid string")
+    out = f"{scratch}/out"
+    listings = ingest.incremental_ingest(spark, flat, geocodes, stored, out, max_files_per_trigger=1)
+    got = {r.feed_id: r for r in listings.collect()}
+    assert set(got) == {2, 4}
+    assert (got[2].name, got[2].rating, got[2].latitude, str(got[2].scraping_date)) == ("AB", None, None, "2026-03-02")
+    assert (got[4].rating, got[4].latitude, got[4].longitude) == (4.5, 1.0, 2.0)
+    stored_rows = spark.read.option("mergeSchema", "true").parquet(f"{out}/restaurants")
+    assert "phone_number" in stored_rows.columns
+    ids = {r.uuid: r.id for r in stored_rows.collect()}
+    assert ids == {"early": 8, "late": 9}
+    menu = {r.feed_id: r.restaurant_id for r in spark.read.parquet(f"{out}/menu_items").collect()}
+    assert menu == {1: 9, 3: 8}
