@@ -129,8 +129,10 @@ def load_rows(listings: DataFrame, menu: DataFrame | None, geocodes: DataFrame,
     start = max(id_floor, max_id(stored) if stored is not None else 0)
     numbered = assign_ids(enriched, "_arrival", start)
     restaurants = numbered.select("id", *LISTING_COLUMNS, "location")
-    rating = catalog.rating_history(restaurants, F.lit(run_ts))
-    rating = assign_ids(rating, "restaurant_id", rating_floor).select(
+    # one rating row per new listing, in listing order: its id follows from the listing id
+    rating = catalog.rating_history(restaurants, F.lit(run_ts)) \
+        .withColumn("id", F.col("restaurant_id") - F.lit(start) + F.lit(rating_floor))
+    rating = rating.select(
         "id", "uuid", "provider", "rating", "restaurant_id", "restaurant_uuid", "latitude", "longitude", "created_at")
     if menu is None:
         empty = listings.sparkSession.createDataFrame([], "id long, uuid string, restaurant_uuid string, name string, "

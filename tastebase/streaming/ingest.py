@@ -180,7 +180,9 @@ def incremental_ingest(spark: SparkSession, feed_path: str, geocodes: DataFrame,
         _write_batch(stored, out_dir, "restaurants", batch_id)
         new = spark.read.parquet(_batch_path(out_dir, "restaurants", batch_id))
 
-        rating = assign_ids(catalog.rating_history(new, F.current_timestamp()), "restaurant_id", marks.r or 0)
+        # one rating row per new listing, in listing order: its id follows from the listing id
+        rating = catalog.rating_history(new, F.current_timestamp()) \
+            .withColumn("id", F.col("restaurant_id") - F.lit(start) + F.lit(marks.r or 0))
         _write_batch(rating, out_dir, "rating", batch_id)
 
         menus = recs.filter(F.col("sheet") == feed.MENU_ITEMS).select(
