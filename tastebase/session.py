@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings every job relies on.  JSON documents with repeated keys are
@@ -98,4 +99,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     copy instead of re-running a non-deterministic upstream.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan a second time unless it is
+    # persisted; keep it only until the checkpoint files exist.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
