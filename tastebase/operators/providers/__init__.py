@@ -35,7 +35,3 @@ def string_or_list(c: Column) -> Column:
 def empty_strings() -> Column:
     """An empty list of strings."""
     return F.array().cast("array<string>")
-
-
-LISTING_COLUMNS = ("capture_id", "pos", "uuid", "name", "address", "rating", "types", "url",
-                   "latitude", "longitude", "scraping_date")

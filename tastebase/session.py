@@ -23,7 +23,6 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -51,7 +50,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str | None = None, app_name: str = "tastebase",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.sql.session.timeZone", "UTC"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
