@@ -90,6 +90,22 @@ def content_keys(menu: DataFrame) -> DataFrame:
         content_key(F.col("restaurant_uuid")).alias("listing_key"))
 
 
+def provider_rating_profile(listings: DataFrame) -> DataFrame:
+    """Per provider: listings, rated listings, zero ratings and the rating range and mean.
+
+    Providers rate on different scales (one on 0-10, others on 0-5, one
+    writes 0 for "unrated"), and merges average ratings as stored; this
+    profile shows what a consumer must align before comparing them.
+    """
+    return (listings.groupBy("provider")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.count("rating").alias("rated"),
+                 F.count_if(F.col("rating") == 0).alias("zero_ratings"),
+                 F.min("rating").alias("min_rating"),
+                 F.avg("rating").alias("avg_rating"),
+                 F.max("rating").alias("max_rating")))
+
+
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 LATEST_LISTING_SQL = """
@@ -141,3 +157,9 @@ SELECT id,
        md5(upper(regexp_replace(restaurant_uuid, '^\\s+|\\s+$', '', 'g'))) AS listing_key
 FROM menu_items
 """
+
+PROVIDER_RATING_PROFILE_SQL = """
+SELECT provider, count(*) AS listings, count(rating) AS rated, count(*) FILTER (WHERE rating = 0) AS zero_ratings,
+       min(rating) AS min_rating, avg(rating) AS avg_rating, max(rating) AS max_rating
+FROM restaurants GROUP BY provider
+"""

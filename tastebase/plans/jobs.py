@@ -83,6 +83,17 @@ def remove_merged(spark, tables_dir):
     return dedup.remove_merged(restaurants, id_map).select("id", "uuid", "name", "rating")
 
 
+def merged_cluster_members(spark, tables_dir):
+    """Every merged listing beside its final survivor, flagging members with a different name."""
+    restaurants = _t(spark, tables_dir, "restaurants")
+    return dedup.merged_cluster_members(restaurants, dedup.consolidate(restaurants).id_map)
+
+
+def provider_rating_profile(spark, tables_dir):
+    """Rating scale and coverage per provider in the stored listings."""
+    return catalog.provider_rating_profile(_t(spark, tables_dir, "restaurants"))
+
+
 def dedup_menu(spark, tables_dir):
     """Menu rows with one row per dish key (lowest id); keyless rows all kept."""
     return dedup.dedup_menu(_t(spark, tables_dir, "menu_items")).select("id", "uuid", "restaurant_id", "name")
