@@ -99,8 +99,9 @@ def photo_urls(body: Column) -> Column:
 
 
 def normalize_images(captures: DataFrame) -> DataFrame:
-    pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
-    return pages.select("capture_id", photo_urls(F.col("body")).alias("images"))
+    """One row per status-200 place page: its full-size photo URLs ([] without tiles or body)."""
+    pages = captures_of(captures, PROVIDER, "detail").filter(F.col("status") == 200)
+    return pages.select("capture_id", F.coalesce(photo_urls(F.col("body")), empty_strings()).alias("images"))
 
 
 def result_links(captures: DataFrame) -> DataFrame:
