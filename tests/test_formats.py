@@ -1,4 +1,7 @@
-"""Format rules of each provider and the shared text rules, on hand-made rows."""
+"""Format rules of each provider and the shared text rules, on hand-made rows.
+
+Every page and payload below is made up for the test.
+"""
 
 import json
 
