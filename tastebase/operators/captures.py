@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.html import open_tag
 from tastebase.functions.jsontext import is_json_document, json_entry_count, json_top_level
@@ -179,20 +179,31 @@ def flatten_json(text: str) -> list[tuple[str, str | None]]:
     return list(leaves.items())
 
 
-FLATTEN_SCHEMA = T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
-                                           T.StructField("value", T.StringType())]))
+FLATTEN_SCHEMA = "capture_id long, path string, value string"
 
+# Bodies flattened per output chunk: keeps each emitted Arrow batch small even when
+# bodies have many leaves.
+FLATTEN_CHUNK = 64
 
-@F.pandas_udf(FLATTEN_SCHEMA)
-def _flatten_bodies(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: [{"path": p, "value": v} for p, v in flatten_json(b)])
+
+def _flatten_batches(batches):
+    for pdf in batches:
+        for start in range(0, len(pdf), FLATTEN_CHUNK):
+            part = pdf.iloc[start:start + FLATTEN_CHUNK]
+            ids, paths, values = [], [], []
+            for cid, body in zip(part["capture_id"].tolist(), part["body"].tolist()):
+                for path, value in flatten_json(body):
+                    ids.append(cid)
+                    paths.append(path)
+                    values.append(value)
+            if ids:
+                yield pd.DataFrame({"capture_id": ids, "path": paths, "value": values})
 
 
 def flatten_payloads(captures: DataFrame) -> DataFrame:
     """Valid JSON bodies flattened to (capture_id, path, value) leaves."""
-    valid = captures.filter(is_json_document(F.col("body")))
-    return (valid.select("capture_id", F.explode(_flatten_bodies(F.col("body"))).alias("leaf"))
-            .select("capture_id", "leaf.path", "leaf.value"))
+    valid = captures.filter(is_json_document(F.col("body"))).select("capture_id", "body")
+    return valid.mapInPandas(_flatten_batches, FLATTEN_SCHEMA)
 
 
 def provider_coverage(captures: DataFrame) -> DataFrame:

@@ -51,3 +51,18 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
+
+
+def write_capture_store(captures: DataFrame, path: str, num_partitions: int | None = None) -> None:
+    """Write captures partitioned by provider and kind for partition pruning.
+
+    Every extractor filters on (provider, kind); with this layout those
+    filters prune whole folders instead of scanning all bodies.  Rows are
+    range-partitioned on (provider, kind, capture_id) first, so a provider
+    holding a large share of the captures is spread over many files and the
+    files keep arrival order.
+    """
+    spark = captures.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (captures.repartitionByRange(n, "provider", "kind", "capture_id")
+     .write.mode("overwrite").partitionBy("provider", "kind").parquet(path))

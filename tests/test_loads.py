@@ -35,3 +35,15 @@ def test_build_catalog_is_consistent(spark, small, scratch):
     assert menu.join(catalog.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_anti").count() == 0
     keyed = menu.filter(F.col("uuid").isNotNull())
     assert keyed.select("uuid").distinct().count() == keyed.count()
+
+
+def test_partitioned_capture_store_prunes_and_matches(spark, small, scratch):
+    from tastebase.operators.providers import grubhub
+    from tastebase.sources.tables import write_capture_store
+
+    flat = spark.read.parquet(f"{small}/captures.parquet")
+    write_capture_store(flat, f"{scratch}/captures.parquet", num_partitions=4)
+    stored = spark.read.parquet(f"{scratch}/captures.parquet")
+    assert sorted(grubhub.listings(stored).collect()) == sorted(grubhub.listings(flat).collect())
+    plan = grubhub.listings(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(provider" in plan
