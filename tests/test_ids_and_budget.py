@@ -45,3 +45,39 @@ def test_assign_ids_continue_after_maximum(spark):
     records = [(fid, {"SHEET": "restaurants", "uuid": f"u{fid}"}) for fid in (9, 3, 7)] + [(5, {"SHEET": "menu_items"})]
     got = sorted(tuple(r) for r in feed.assign_listing_ids(stored, _feed(spark, records)).collect())
     assert got == [(3, 43), (7, 44), (9, 45)]
+
+
+def test_cap_items_on_feed_matches_plain_python(spark, medium):
+    import json
+
+    import pyarrow.parquet as pq
+
+    budget = 40
+    rows = {}
+    for r in pq.read_table(f"{medium}/item_feed.parquet").to_pylist():
+        rows.setdefault(r["feed_id"], r)
+    latest = {}
+    counts = {"yelp_com": 0, "tripadvisor": 0}
+    want = []
+    for fid in sorted(rows):
+        try:
+            rec = json.loads(rows[fid]["record"])
+        except ValueError:
+            rec = None
+        sheet = rec.get("SHEET") if isinstance(rec, dict) and isinstance(rec.get("SHEET"), str) else None
+        if sheet == "restaurants":
+            provider = rec.get("provider")
+            if rec.get("uuid") is not None:
+                latest[rec["uuid"]] = provider
+        elif sheet == "menu_items":
+            provider = latest.get(rec.get("restaurant_uuid"))
+        else:
+            provider = None
+        if provider in counts:
+            counts[provider] += 1
+            if counts[provider] > budget:
+                continue
+        want.append((fid, provider))
+    items = spark.read.parquet(f"{medium}/item_feed.parquet")
+    got = sorted((r.feed_id, r.item_provider) for r in feed.cap_items(items, budget=budget).collect())
+    assert got == sorted(want)
