@@ -157,12 +157,16 @@ def dedup_first(known: DataFrame) -> DataFrame:
     return known.groupBy(F.col("uuid").alias("_puuid")).agg(F.min("id").alias("_parent_id"))
 
 
-def write_load(load: Load, out_dir: str) -> None:
-    """Append one load's rows to the stored tables below ``out_dir``."""
-    load.restaurants.write.mode("append").parquet(f"{out_dir}/restaurants")
-    load.rating.write.mode("append").parquet(f"{out_dir}/rating")
-    load.menu_items.write.mode("append").parquet(f"{out_dir}/menu_items")
-    load.rejects.write.mode("append").parquet(f"{out_dir}/menu_rejects")
+def write_load(load: Load, out_dir: str, load_name: str) -> None:
+    """Add one load's rows to the stored tables below ``out_dir``.
+
+    Each load owns the partition ``load=<name>`` of every table and overwrites
+    it, so rerunning a load after a failure replaces its rows instead of
+    adding them twice; the tables read as the union of all loads.
+    """
+    for table, df in (("restaurants", load.restaurants), ("rating", load.rating),
+                      ("menu_items", load.menu_items), ("menu_rejects", load.rejects)):
+        df.write.mode("overwrite").parquet(f"{out_dir}/{table}/load={load_name}")
 
 
 def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame | None, provider: str,
@@ -171,8 +175,8 @@ def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame |
     listings = provider_listings(captures, provider)
     menu = provider_menu(captures, provider, listings)
     load = load_rows(listings, menu, geocodes, stored, run_ts, rating_floor=rating_floor, menu_floor=menu_floor)
-    write_load(load, out_dir)
-    return load.restaurants.sparkSession.read.parquet(f"{out_dir}/restaurants")
+    write_load(load, out_dir, provider)
+    return load.restaurants.sparkSession.read.parquet(f"{out_dir}/restaurants/load={provider}")
 
 
 def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts: str) -> dedup.Consolidation:
@@ -186,7 +190,7 @@ def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts
         if menu is not None:
             menus = menu if menus is None else menus.unionByName(menu)
     load = load_rows(listings, menus, geocodes, None, run_ts)
-    write_load(load, f"{out_dir}/loaded")
+    write_load(load, f"{out_dir}/loaded", "all")
     spark = captures.sparkSession
     stored = spark.read.parquet(f"{out_dir}/loaded/restaurants")
     result = dedup.consolidate(stored)

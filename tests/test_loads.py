@@ -47,3 +47,11 @@ def test_partitioned_capture_store_prunes_and_matches(spark, small, scratch):
     assert sorted(grubhub.listings(stored).collect()) == sorted(grubhub.listings(flat).collect())
     plan = grubhub.listings(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(provider" in plan
+
+
+def test_rerun_of_a_load_replaces_its_rows(spark, small, scratch):
+    first = sorted(jobs.load_google(spark, small, out_dir=scratch).collect())
+    again = sorted(jobs.load_google(spark, small, out_dir=scratch).collect())
+    assert first == again
+    assert spark.read.parquet(f"{scratch}/restaurants").count() == len(first)
+    assert spark.read.parquet(f"{scratch}/rating").count() == len(first)
