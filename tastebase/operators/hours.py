@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tastebase.functions.clock import WEEK_DAYS
+from tastebase.functions.week import week_map
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 
 
@@ -20,11 +21,12 @@ def day_rows(captures: DataFrame) -> DataFrame:
             .unionByName(tag(yelp.hours(captures), yelp.PROVIDER)))
 
 
-def assemble_week_hours(rows: DataFrame, keys=("provider", "capture_id", "uuid")) -> DataFrame:
-    """One week map per key: Sunday to Saturday, unknown days dropped, highest pos per day wins.
+def assemble_week_hours_from_rows(rows: DataFrame, keys=("provider", "capture_id", "uuid")) -> DataFrame:
+    """Week maps from arbitrary day rows: Sunday to Saturday, unknown days dropped, highest pos wins.
 
-    Each listing's rows are few (one per day), so collecting them per key is
-    bounded; the per-day winner is a decomposable ``max_by``.
+    For day rows that do not come one page at a time.  Each key's rows are
+    few (one per day), so the per-key list is bounded; the per-day winner is a
+    decomposable ``max_by``.
     """
     week = F.array(*[F.lit(d) for d in WEEK_DAYS])
     known = rows.filter(F.col("day").isin(*WEEK_DAYS))
@@ -36,3 +38,32 @@ def assemble_week_hours(rows: DataFrame, keys=("provider", "capture_id", "uuid")
                                                         F.col("ranges").alias("value")))).alias("e")))
     return ordered.select(*keys, F.map_from_entries(F.transform("e", lambda x: F.struct(x["key"], x["value"])))
                           .alias("open_closed_time"))
+
+
+def assemble_week_hours(captures: DataFrame) -> DataFrame:
+    """One week map per page (and listing, for Tripadvisor) with at least one known day.
+
+    All of a week's day rows come from one page, so each map is built inside
+    its row with no shuffle; the result equals grouping the day rows.
+    """
+    none = F.lit(None).cast("string")
+    parts = [
+        google.week_hours(captures).select(F.lit(google.PROVIDER).alias("provider"), "capture_id",
+                                           none.alias("uuid"), "open_closed_time"),
+        grubhub.details(captures).select(
+            F.lit(grubhub.PROVIDER).alias("provider"), "capture_id", none.alias("uuid"),
+            week_map(grubhub.day_entries(F.col("j.restaurant_availability.available_hours")))
+            .alias("open_closed_time")),
+        tripadvisor.raw_listings(captures).select(
+            F.lit(tripadvisor.PROVIDER).alias("provider"), "capture_id",
+            F.col("r.external_reference.id").alias("uuid"),
+            week_map(tripadvisor.day_entries(F.col("r.open_hours.schedule"))).alias("open_closed_time")),
+        ubereats.structured_data(captures).select(F.lit(ubereats.PROVIDER).alias("provider"), "capture_id",
+                                                  none.alias("uuid"), "open_closed_time"),
+        yelp.week_hours(captures).select(F.lit(yelp.PROVIDER).alias("provider"), "capture_id", none.alias("uuid"),
+                                         "open_closed_time"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.filter(F.size("open_closed_time") > 0)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tastebase.functions.html import (all_inner, all_tags, attr_is, attr_value, attr_values, class_has, first_inner,
                                       first_tag, element_text, open_tag)
 from tastebase.functions.text import content_key, drop_label
+from tastebase.functions.week import week_map
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages
 
 PROVIDER = "google_restaurant"
@@ -44,22 +45,32 @@ def incomplete_reason(f: dict[str, Column]) -> Column:
             .when(f["latitude"].isNull() | f["longitude"].isNull(), F.lit("no coordinates")))
 
 
-def parsed_places(captures: DataFrame) -> DataFrame:
+def parsed_places(captures: DataFrame, with_page_details: bool = False) -> DataFrame:
+    """Place pages with their listing fields; optionally also the week of hours and photos."""
     pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
     f = place_fields(F.col("body"), F.col("final_url"))
+    extra = []
+    if with_page_details:
+        extra = [week_map(day_entries(F.col("body"))).alias("open_closed_time"),
+                 F.coalesce(photo_urls(F.col("body")), empty_strings()).alias("images")]
     return pages.select("capture_id", "url", "scraping_date", *[c.alias(k) for k, c in f.items()],
-                        incomplete_reason(f).alias("reject_reason"))
+                        incomplete_reason(f).alias("reject_reason"), *extra)
 
 
-def listings_and_rejects(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One listing per complete place page; incomplete pages with the reason."""
-    places = parsed_places(captures)
+def listings_and_rejects(captures: DataFrame, with_page_details: bool = False) -> tuple[DataFrame, DataFrame]:
+    """One listing per complete place page; incomplete pages with the reason.
+
+    With ``with_page_details`` the listing rows also carry the page's week of
+    hours and full-size photos, read from the same page in the same pass.
+    """
+    places = parsed_places(captures, with_page_details)
+    extra = ["open_closed_time", "images"] if with_page_details else []
     rows = places.filter(F.col("reject_reason").isNull()).select(
         "capture_id", F.lit(0).alias("pos"),
         content_key(F.col("url")).alias("uuid"),
         "name",
         drop_label(F.col("address_label")).alias("address"),
-        "rating", "types", "url", "latitude", "longitude", "scraping_date")
+        "rating", "types", "url", "latitude", "longitude", "scraping_date", *extra)
     rejects = places.filter(F.col("reject_reason").isNotNull()).select(
         "capture_id", F.lit(PROVIDER).alias("provider"), F.col("reject_reason").alias("reason"))
     return rows, rejects
@@ -69,21 +80,34 @@ def listings(captures: DataFrame) -> DataFrame:
     return listings_and_rejects(captures)[0]
 
 
+def day_entries(body: Column) -> Column:
+    """Rows of the opening-hours table as ``array<struct<day, ranges>>``: day and cleaned label."""
+    table = first_inner(body, "table", class_has("fontBodyMedium"))
+
+    def row(tr: Column) -> Column:
+        cells = F.regexp_extract_all(tr, F.lit("(?s)(<td\\b[^>]*>.*?(?:</td>|\\z))"), F.lit(1))
+        second_tag = F.regexp_extract(F.try_element_at(cells, F.lit(2)), open_tag("td"), 0)
+        label = F.coalesce(attr_value(second_tag, "aria-label"), F.lit(""))
+        for deleted in HOURS_DELETED:
+            label = F.replace(label, F.lit(deleted), F.lit(""))
+        label = F.replace(label, F.lit("to"), F.lit("-"))
+        day = element_text(first_inner(F.try_element_at(cells, F.lit(1)), "div"))
+        return F.struct(day.alias("day"), F.array(label).alias("ranges"))
+    return F.transform(all_inner(table, "tr"), row)
+
+
 def hours(captures: DataFrame) -> DataFrame:
     """One row per table row of the opening-hours table: day and cleaned label."""
     pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
-    table = first_inner(F.col("body"), "table", class_has("fontBodyMedium"))
-    rows = pages.select("capture_id", F.posexplode(all_inner(table, "tr")).alias("pos", "tr"))
-    cells = F.regexp_extract_all(F.col("tr"), F.lit("(?s)(<td\\b[^>]*>.*?(?:</td>|\\z))"), F.lit(1))
-    first_cell = F.try_element_at(cells, F.lit(1))
-    second_tag = F.regexp_extract(F.try_element_at(cells, F.lit(2)), open_tag("td"), 0)
-    day = element_text(first_inner(first_cell, "div"))
-    label = F.coalesce(attr_value(second_tag, "aria-label"), F.lit(""))
-    for deleted in HOURS_DELETED:
-        label = F.replace(label, F.lit(deleted), F.lit(""))
-    label = F.replace(label, F.lit("to"), F.lit("-"))
-    return rows.select("capture_id", F.col("pos").cast("int").alias("pos"), day.alias("day"),
-                       F.array(label).alias("ranges"))
+    rows = pages.select("capture_id", F.posexplode(day_entries(F.col("body"))).alias("pos", "e"))
+    return rows.select("capture_id", F.col("pos").cast("int").alias("pos"), F.col("e.day").alias("day"),
+                       F.col("e.ranges").alias("ranges"))
+
+
+def week_hours(captures: DataFrame) -> DataFrame:
+    """(capture_id, open_closed_time) of every place page, built within the page."""
+    pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
+    return pages.select("capture_id", week_map(day_entries(F.col("body"))).alias("open_closed_time"))
 
 
 def photo_urls(body: Column) -> Column:

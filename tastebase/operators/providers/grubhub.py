@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.clock import parse_hhmm, twelve_hour
+from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import drop_label
+from tastebase.functions.week import week_map
 from tastebase.functions.urls import origin
 from tastebase.operators.providers import empty_strings, captures_of, with_valid_json
 
@@ -103,17 +105,31 @@ def _shifted(text: Column, shift_hours: int) -> Column:
     return twelve_hour(F.floor(total / 60).cast("int"), (total % 60).cast("int"), upper_with_minutes=True)
 
 
+def day_entries(available_hours: Column, shift_hours: int = SHIFT_HOURS) -> Column:
+    """``array<struct<day, ranges>>`` of an availability list: first range of each day, shifted."""
+    def entry(h: Column) -> Column:
+        day = F.lit(None).cast("string")
+        for number, name in DAY_NUMBERS.items():
+            day = F.when(h["day_of_week"] == number, F.lit(name)).otherwise(day)
+        first = F.try_element_at(h["time_ranges"], F.lit(1))
+        ends = F.split(first, "-")
+        text = F.when(first.contains("-"),
+                      F.concat(_shifted(F.try_element_at(ends, F.lit(1)), shift_hours), F.lit(" - "),
+                               _shifted(F.try_element_at(ends, F.lit(2)), shift_hours))).otherwise(first)
+        return F.struct(day.alias("day"), F.array(text).alias("ranges"))
+    return F.transform(available_hours, entry)
+
+
 def hours(captures: DataFrame, shift_hours: int = SHIFT_HOURS) -> DataFrame:
     """First range of each day shifted by ``shift_hours`` and written in 12-hour form."""
-    rows = details(captures).select("capture_id", F.posexplode("j.restaurant_availability.available_hours")
-                                    .alias("pos", "h"))
-    day = F.lit(None).cast("string")
-    for number, name in DAY_NUMBERS.items():
-        day = F.when(F.col("h.day_of_week") == number, F.lit(name)).otherwise(day)
-    first = F.try_element_at(F.col("h.time_ranges"), F.lit(1))
-    ends = F.split(first, "-")
-    text = F.when(first.contains("-"), F.concat(_shifted(F.try_element_at(ends, F.lit(1)), shift_hours), F.lit(" - "),
-                                                _shifted(F.try_element_at(ends, F.lit(2)), shift_hours))
-                  ).otherwise(first)
-    return rows.select("capture_id", F.col("pos").cast("int").alias("pos"), day.alias("day"),
-                       F.array(text).alias("ranges"))
+    entries = day_entries(F.col("j.restaurant_availability.available_hours"), shift_hours)
+    rows = details(captures).select("capture_id", F.posexplode(entries).alias("pos", "e"))
+    return rows.select("capture_id", F.col("pos").cast("int").alias("pos"), F.col("e.day").alias("day"),
+                       F.col("e.ranges").alias("ranges"))
+
+
+def detail_week(body: Column) -> Column:
+    """Week of hours of one detail response (NULL when the body is not one JSON document)."""
+    parsed = F.from_json(body, DETAIL_SCHEMA)
+    return F.when(is_json_document(body),
+                  week_map(day_entries(parsed["restaurant_availability"]["available_hours"])))

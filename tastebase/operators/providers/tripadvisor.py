@@ -8,6 +8,7 @@ from tastebase.functions.clock import parse_hhmm, twelve_hour
 from tastebase.functions.html import all_tags, attr_values, first_tag
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import decode_entities, drop_label, ustrip
+from tastebase.functions.week import week_map
 from tastebase.operators.captures import tripadvisor_manifest
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages
 
@@ -72,10 +73,15 @@ def raw_listings(captures: DataFrame) -> DataFrame:
     return rows
 
 
-def listings(captures: DataFrame) -> DataFrame:
-    """One listing per restaurant entry; URL and description are the page's."""
+def listings(captures: DataFrame, with_hours: bool = False) -> DataFrame:
+    """One listing per restaurant entry; URL and description are the page's.
+
+    With ``with_hours`` each row also carries its week of hours, built from
+    the entry's own schedule.
+    """
     r = F.col("r")
     rating = r["reviewSummary"]["rating"].try_cast("double")
+    extra = [week_map(day_entries(r["open_hours"]["schedule"])).alias("open_closed_time")] if with_hours else []
     return raw_listings(captures).select(
         "capture_id", F.col("pos").cast("int").alias("pos"),
         r["external_reference"]["id"].alias("uuid"),
@@ -87,7 +93,7 @@ def listings(captures: DataFrame) -> DataFrame:
         "url",
         F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"),
-        "scraping_date", "description")
+        "scraping_date", "description", *extra)
 
 
 def menu(captures: DataFrame) -> DataFrame:
@@ -121,19 +127,26 @@ def _clock(text: Column) -> Column:
     return twelve_hour(hour, minute)
 
 
+def day_entries(schedule: Column) -> Column:
+    """A listing's schedule map as ``array<struct<day, ranges>>``: all ranges of a day in one string."""
+    def entry(e: Column) -> Column:
+        day = F.lit(None).cast("string")
+        for key, name in SCHEDULE_DAYS.items():
+            day = F.when(e["key"] == key, F.lit(name)).otherwise(day)
+        text = F.array_join(F.transform(F.coalesce(e["value"], F.array()),
+                                        lambda s: F.concat(_clock(s["open_time"]), F.lit(" - "),
+                                                           _clock(s["close_time"]))), ", ")
+        return F.struct(day.alias("day"), F.array(text).alias("ranges"))
+    return F.transform(F.map_entries(schedule), entry)
+
+
 def hours(captures: DataFrame) -> DataFrame:
     """One row per known schedule day of each listing: all ranges in one string."""
     base = raw_listings(captures).select("capture_id", "pos", F.col("r.external_reference.id").alias("uuid"),
-                                         F.explode("r.open_hours.schedule").alias("key", "slots"))
-    day = F.lit(None).cast("string")
-    for key, name in SCHEDULE_DAYS.items():
-        day = F.when(F.col("key") == key, F.lit(name)).otherwise(day)
-    text = F.array_join(F.transform(F.coalesce(F.col("slots"), F.array()),
-                                    lambda s: F.concat(_clock(s["open_time"]), F.lit(" - "), _clock(s["close_time"]))),
-                        ", ")
-    return (base.select("capture_id", F.col("pos").cast("int").alias("pos"), day.alias("day"),
-                        F.array(text).alias("ranges"), "uuid")
-            .filter(F.col("day").isNotNull()))
+                                         F.explode(day_entries(F.col("r.open_hours.schedule"))).alias("e"))
+    return (base.filter(F.col("e.day").isNotNull())
+            .select("capture_id", F.col("pos").cast("int").alias("pos"), F.col("e.day").alias("day"),
+                    F.col("e.ranges").alias("ranges"), "uuid"))
 
 
 def photo_urls(body: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tastebase.functions.clock import hhmm_to_twelve_hour
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import drop_label, ustrip
+from tastebase.functions.week import accumulated_week_map, day_groups
 from tastebase.operators.captures import ubereats_json_ld, ubereats_query_state
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages, string_or_list, with_valid_json
 
@@ -51,10 +52,20 @@ def store_pages(captures: DataFrame) -> DataFrame:
                         is_json_document(ld).alias("ld_valid"))
 
 
+def hour_items(ld: Column) -> Column:
+    """``array<struct<day, range>>``: every (day, range) of the opening-hours entries, in entry order."""
+    def entry(e: Column) -> Column:
+        text = F.concat(hhmm_to_twelve_hour(e["opens"]), F.lit(" - "), hhmm_to_twelve_hour(e["closes"]))
+        days = F.coalesce(string_or_list(e["dayOfWeek"]), empty_strings())
+        return F.transform(days, lambda d: F.struct(d.alias("day"), text.alias("range")))
+    return F.flatten(F.transform(ld["openingHoursSpecification"], entry))
+
+
 def structured_data(captures: DataFrame) -> DataFrame:
-    """Parsed JSON-LD of every detail capture whose JSON-LD is valid."""
+    """Parsed JSON-LD of every detail capture whose JSON-LD is valid, with its week of hours."""
     pages = store_pages(captures).filter("ld_valid")
-    return pages.select("capture_id", "parent_key", "scraping_date", F.from_json("json_ld", JSON_LD_SCHEMA).alias("ld"))
+    parsed = pages.select("capture_id", "parent_key", "scraping_date", F.from_json("json_ld", JSON_LD_SCHEMA).alias("ld"))
+    return parsed.withColumn("open_closed_time", accumulated_week_map(hour_items(F.col("ld"))))
 
 
 def compose_address(a: Column) -> Column:
@@ -68,9 +79,9 @@ def compose_address(a: Column) -> Column:
 def latest_store_data(sd: DataFrame) -> DataFrame:
     """Per store key, the valid structured data of its highest capture_id."""
     return (sd.groupBy("parent_key")
-            .agg(F.max_by(F.struct("capture_id", "ld"), F.col("capture_id")).alias("d"))
+            .agg(F.max_by(F.struct("capture_id", "ld", "open_closed_time"), F.col("capture_id")).alias("d"))
             .select(F.col("parent_key").alias("uuid"), F.col("d.capture_id").alias("detail_capture_id"),
-                    F.col("d.ld").alias("ld")))
+                    F.col("d.ld").alias("ld"), F.col("d.open_closed_time").alias("open_closed_time")))
 
 
 def listings(captures: DataFrame) -> DataFrame:
@@ -95,21 +106,14 @@ def join_store_data(stores: DataFrame, sd: DataFrame) -> DataFrame:
         F.when(F.size(F.coalesce(images, empty_strings())) > 0, F.array(F.element_at(images, -1)))
         .otherwise(empty_strings()).alias("images"),
         F.lit("").alias("description"),
-        "detail_capture_id")
+        "detail_capture_id", "open_closed_time")
 
 
 def hours(captures: DataFrame) -> DataFrame:
-    """Per detail capture and day: that day's ranges in entry order, repeats kept."""
+    """Per detail capture and day: that day's ranges in entry order, repeats kept (built within the page)."""
     sd = structured_data(captures)
-    entries = sd.select("capture_id", F.posexplode("ld.openingHoursSpecification").alias("entry_pos", "e"))
-    days = entries.select("capture_id", "entry_pos",
-                          F.posexplode(string_or_list(F.col("e.dayOfWeek"))).alias("day_pos", "day"),
-                          F.concat(hhmm_to_twelve_hour(F.col("e.opens")), F.lit(" - "),
-                                   hhmm_to_twelve_hour(F.col("e.closes"))).alias("range"))
-    return (days.groupBy("capture_id", "day")
-            .agg(F.array_sort(F.collect_list(F.struct("entry_pos", "day_pos", "range"))).alias("r"))
-            .select("capture_id", F.lit(0).alias("pos"), "day",
-                    F.transform("r", lambda x: x["range"]).alias("ranges")))
+    rows = sd.select("capture_id", F.explode(day_groups(hour_items(F.col("ld")))).alias("g"))
+    return rows.select("capture_id", F.lit(0).alias("pos"), F.col("g.day").alias("day"), F.col("g.ranges").alias("ranges"))
 
 
 def menu(captures: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.operators import catalog, dedup
-from tastebase.operators.hours import assemble_week_hours
 from tastebase.operators.ids import assign_ids, max_id
 from tastebase.operators.listings import attach_details
 from tastebase.operators.photos import collect_photos
@@ -54,34 +53,26 @@ def _listing(df: DataFrame, provider: str) -> DataFrame:
 
 
 def provider_listings(captures: DataFrame, provider: str) -> DataFrame:
-    """Complete listing rows of one provider, before geocoding and ids."""
+    """Complete listing rows of one provider, before geocoding and ids.
+
+    Hours (and Google's photos) are read from the listing's own page in the
+    same pass; only details and photos that live on other pages are joined.
+    """
     if provider == google.PROVIDER:
-        rows = google.listings(captures)
-        week = assemble_week_hours(google.hours(captures).withColumn("provider", F.lit(provider))
-                                   .withColumn("uuid", F.lit(None).cast("string")))
-        rows = (rows.join(week.select("capture_id", "open_closed_time"), "capture_id", "left")
-                .join(google.normalize_images(captures), "capture_id", "left")
-                .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours()))
-                .withColumn("images", F.coalesce("images", empty_strings())))
+        rows = google.listings_and_rejects(captures, with_page_details=True)[0] \
+            .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours()))
     elif provider in (grubhub.PROVIDER, yelp.PROVIDER):
         rows = attach_details(captures, providers=(provider,))
     elif provider == tripadvisor.PROVIDER:
-        rows = tripadvisor.listings(captures)
-        week = assemble_week_hours(tripadvisor.hours(captures).withColumn("provider", F.lit(provider)))
         pics = (collect_photos(captures.filter(F.col("provider") == provider))
                 .select(F.col("parent_key").alias("uuid"), "images"))
-        rows = (rows.join(week.select("capture_id", "uuid", "open_closed_time"), ["capture_id", "uuid"], "left")
-                .join(pics, "uuid", "left")
+        rows = (tripadvisor.listings(captures, with_hours=True).join(pics, "uuid", "left")
                 .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours()))
                 .withColumn("images", F.coalesce("images", empty_strings())))
     elif provider == ubereats.PROVIDER:
-        rows = ubereats.listings(captures)
-        week = assemble_week_hours(ubereats.hours(captures).withColumn("provider", F.lit(provider))
-                                   .withColumn("uuid", F.lit(None).cast("string")))
-        rows = (rows.join(week.select(F.col("capture_id").alias("detail_capture_id"), "open_closed_time"),
-                          "detail_capture_id", "left")
-                .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours())))
-        rows = rows.filter(~catalog.is_non_restaurant(F.lit(provider), F.col("types")))
+        rows = (ubereats.listings(captures)
+                .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours()))
+                .filter(~catalog.is_non_restaurant(F.lit(provider), F.col("types"))))
     else:
         raise ValueError(f"unknown provider {provider!r}")
     return _listing(rows, provider)

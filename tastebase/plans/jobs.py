@@ -274,7 +274,7 @@ def tripadvisor_menu(spark, tables_dir):
 
 def ubereats_listings(spark, tables_dir):
     """Uber Eats stores joined to their store page's structured data."""
-    return ubereats.listings(_t(spark, tables_dir, "captures")).drop("detail_capture_id")
+    return ubereats.listings(_t(spark, tables_dir, "captures")).drop("detail_capture_id", "open_closed_time")
 
 
 def ubereats_menu(spark, tables_dir):
@@ -350,7 +350,7 @@ def hours_yelp(spark, tables_dir):
 
 def assemble_week_hours(spark, tables_dir):
     """Week maps of opening hours for every capture with known days."""
-    return hours.assemble_week_hours(hours.day_rows(_t(spark, tables_dir, "captures")))
+    return hours.assemble_week_hours(_t(spark, tables_dir, "captures"))
 
 
 # ---------------------------------------------------------------- crawl structure

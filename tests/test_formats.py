@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastebase.functions import text
 from tastebase.operators import captures as caps
 from tastebase.operators import feed
-from tastebase.operators.hours import assemble_week_hours
+from tastebase.operators import hours as week_hours
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 from tests.pages import capture, captures_df
 
@@ -80,7 +80,7 @@ def test_week_assembly_orders_days_and_last_wins(spark):
         [("p", 1, None, 0, "Monday", ["a"]), ("p", 1, None, 1, "Sunday", ["b"]), ("p", 1, None, 2, "Monday", ["c"]),
          ("p", 1, None, 3, "Funday", ["d"]), ("p", 2, None, 0, "Funday", ["e"])],
         "provider string, capture_id long, uuid string, pos int, day string, ranges array<string>")
-    out = assemble_week_hours(rows).select("capture_id", F.map_entries("open_closed_time").alias("e")).collect()
+    out = week_hours.assemble_week_hours_from_rows(rows).select("capture_id", F.map_entries("open_closed_time").alias("e")).collect()
     assert [(r.capture_id, [(e.key, e.value) for e in r.e]) for r in out] == [(1, [("Sunday", ["b"]),
                                                                                   ("Monday", ["c"])])]
 
@@ -142,3 +142,15 @@ def test_profile_and_sanitise(spark):
            for r in feed.profile_column_types(values).collect()}
     assert got == {"k": ("FLOAT", 1, 1, 0), "j": ("TEXT", 0, 0, 1), "h": ("TEXT", 0, 0, 1), "i": ("FLOAT", 1, 1, 0)}
     assert one_col(spark, [" scraping date", "phone number "], feed.sanitize_name) == ["scraping_date", "phone_number"]
+
+
+def test_week_maps_within_pages_equal_grouped_day_rows(spark, medium):
+    captures = spark.read.parquet(f"{medium}/captures.parquet")
+
+    def entries(df):
+        return sorted((r.provider, r.capture_id, r.uuid, tuple((e.key, tuple(e.value)) for e in r.e))
+                      for r in df.select("provider", "capture_id", "uuid",
+                                         F.map_entries("open_closed_time").alias("e")).collect())
+    narrow = entries(week_hours.assemble_week_hours(captures))
+    grouped = entries(week_hours.assemble_week_hours_from_rows(week_hours.day_rows(captures)))
+    assert narrow == grouped and narrow
