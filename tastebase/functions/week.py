@@ -7,7 +7,7 @@ explode, no shuffle, no regrouping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.clock import WEEK_DAYS
 
@@ -40,3 +40,16 @@ def accumulated_week_map(items: Column) -> Column:
         return F.struct(F.lit(day).alias("key"), ranges.alias("value"))
     found = F.filter(F.array(*[entry(d) for d in WEEK_DAYS]), lambda e: F.size(e["value"]) > 0)
     return F.map_from_entries(found)
+
+
+def with_week(df: DataFrame, entries: Column, out: str = "open_closed_time", accumulate: bool = False) -> DataFrame:
+    """Add a week map built from ``entries``, computing ``entries`` once per row.
+
+    ``entries`` (parsed day rows of one page) is placed in its own projection
+    first; the map then reads that column, so the parsing expression is not
+    repeated for every day of the week.
+    """
+    build = accumulated_week_map if accumulate else week_map
+    return (df.withColumn("_week_entries", entries)
+            .withColumn(out, build(F.col("_week_entries")))
+            .drop("_week_entries"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tastebase.functions.clock import WEEK_DAYS
-from tastebase.functions.week import week_map
+from tastebase.functions.week import with_week
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 
 
@@ -44,20 +44,20 @@ def assemble_week_hours(captures: DataFrame) -> DataFrame:
     """One week map per page (and listing, for Tripadvisor) with at least one known day.
 
     All of a week's day rows come from one page, so each map is built inside
-    its row with no shuffle; the result equals grouping the day rows.
+    its row with no shuffle; the result equals grouping the day rows.  A
+    filter on the map is pushed below the projections by the optimizer and
+    would repeat the page parsing per day, so callers that filter on the map
+    use :func:`assemble_week_hours_from_rows` instead.
     """
     none = F.lit(None).cast("string")
     parts = [
         google.week_hours(captures).select(F.lit(google.PROVIDER).alias("provider"), "capture_id",
                                            none.alias("uuid"), "open_closed_time"),
-        grubhub.details(captures).select(
-            F.lit(grubhub.PROVIDER).alias("provider"), "capture_id", none.alias("uuid"),
-            week_map(grubhub.day_entries(F.col("j.restaurant_availability.available_hours")))
-            .alias("open_closed_time")),
-        tripadvisor.raw_listings(captures).select(
-            F.lit(tripadvisor.PROVIDER).alias("provider"), "capture_id",
-            F.col("r.external_reference.id").alias("uuid"),
-            week_map(tripadvisor.day_entries(F.col("r.open_hours.schedule"))).alias("open_closed_time")),
+        with_week(grubhub.details(captures), grubhub.day_entries(F.col("j.restaurant_availability.available_hours")))
+        .select(F.lit(grubhub.PROVIDER).alias("provider"), "capture_id", none.alias("uuid"), "open_closed_time"),
+        with_week(tripadvisor.raw_listings(captures), tripadvisor.day_entries(F.col("r.open_hours.schedule")))
+        .select(F.lit(tripadvisor.PROVIDER).alias("provider"), "capture_id",
+                F.col("r.external_reference.id").alias("uuid"), "open_closed_time"),
         ubereats.structured_data(captures).select(F.lit(ubereats.PROVIDER).alias("provider"), "capture_id",
                                                   none.alias("uuid"), "open_closed_time"),
         yelp.week_hours(captures).select(F.lit(yelp.PROVIDER).alias("provider"), "capture_id", none.alias("uuid"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tastebase.functions.html import (all_inner, all_tags, attr_is, attr_value, attr_values, class_has, first_inner,
                                       first_tag, element_text, open_tag)
 from tastebase.functions.text import content_key, drop_label
-from tastebase.functions.week import week_map
+from tastebase.functions.week import with_week
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages
 
 PROVIDER = "google_restaurant"
@@ -51,8 +51,8 @@ def parsed_places(captures: DataFrame, with_page_details: bool = False) -> DataF
     f = place_fields(F.col("body"), F.col("final_url"))
     extra = []
     if with_page_details:
-        extra = [week_map(day_entries(F.col("body"))).alias("open_closed_time"),
-                 F.coalesce(photo_urls(F.col("body")), empty_strings()).alias("images")]
+        pages = with_week(pages, day_entries(F.col("body")))
+        extra = ["open_closed_time", F.coalesce(photo_urls(F.col("body")), empty_strings()).alias("images")]
     return pages.select("capture_id", "url", "scraping_date", *[c.alias(k) for k, c in f.items()],
                         incomplete_reason(f).alias("reject_reason"), *extra)
 
@@ -107,7 +107,7 @@ def hours(captures: DataFrame) -> DataFrame:
 def week_hours(captures: DataFrame) -> DataFrame:
     """(capture_id, open_closed_time) of every place page, built within the page."""
     pages = ok_pages(captures_of(captures, PROVIDER, "detail"))
-    return pages.select("capture_id", week_map(day_entries(F.col("body"))).alias("open_closed_time"))
+    return with_week(pages, day_entries(F.col("body"))).select("capture_id", "open_closed_time")
 
 
 def photo_urls(body: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tastebase.functions.clock import parse_hhmm, twelve_hour
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import drop_label
-from tastebase.functions.week import week_map
 from tastebase.functions.urls import origin
 from tastebase.operators.providers import empty_strings, captures_of, with_valid_json
 
@@ -128,8 +127,7 @@ def hours(captures: DataFrame, shift_hours: int = SHIFT_HOURS) -> DataFrame:
                        F.col("e.ranges").alias("ranges"))
 
 
-def detail_week(body: Column) -> Column:
-    """Week of hours of one detail response (NULL when the body is not one JSON document)."""
+def detail_day_entries(body: Column) -> Column:
+    """Day rows of one detail response (NULL when the body is not one JSON document)."""
     parsed = F.from_json(body, DETAIL_SCHEMA)
-    return F.when(is_json_document(body),
-                  week_map(day_entries(parsed["restaurant_availability"]["available_hours"])))
+    return F.when(is_json_document(body), day_entries(parsed["restaurant_availability"]["available_hours"]))

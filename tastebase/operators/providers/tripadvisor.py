@@ -8,7 +8,7 @@ from tastebase.functions.clock import parse_hhmm, twelve_hour
 from tastebase.functions.html import all_tags, attr_values, first_tag
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import decode_entities, drop_label, ustrip
-from tastebase.functions.week import week_map
+from tastebase.functions.week import with_week
 from tastebase.operators.captures import tripadvisor_manifest
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages
 
@@ -81,8 +81,12 @@ def listings(captures: DataFrame, with_hours: bool = False) -> DataFrame:
     """
     r = F.col("r")
     rating = r["reviewSummary"]["rating"].try_cast("double")
-    extra = [week_map(day_entries(r["open_hours"]["schedule"])).alias("open_closed_time")] if with_hours else []
-    return raw_listings(captures).select(
+    rows = raw_listings(captures)
+    extra = []
+    if with_hours:
+        rows = with_week(rows, day_entries(r["open_hours"]["schedule"]))
+        extra = ["open_closed_time"]
+    return rows.select(
         "capture_id", F.col("pos").cast("int").alias("pos"),
         r["external_reference"]["id"].alias("uuid"),
         r["name"].alias("name"),

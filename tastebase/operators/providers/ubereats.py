@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tastebase.functions.clock import hhmm_to_twelve_hour
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import drop_label, ustrip
-from tastebase.functions.week import accumulated_week_map, day_groups
+from tastebase.functions.week import day_groups, with_week
 from tastebase.operators.captures import ubereats_json_ld, ubereats_query_state
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages, string_or_list, with_valid_json
 
@@ -65,7 +65,7 @@ def structured_data(captures: DataFrame) -> DataFrame:
     """Parsed JSON-LD of every detail capture whose JSON-LD is valid, with its week of hours."""
     pages = store_pages(captures).filter("ld_valid")
     parsed = pages.select("capture_id", "parent_key", "scraping_date", F.from_json("json_ld", JSON_LD_SCHEMA).alias("ld"))
-    return parsed.withColumn("open_closed_time", accumulated_week_map(hour_items(F.col("ld"))))
+    return with_week(parsed, hour_items(F.col("ld")), accumulate=True)
 
 
 def compose_address(a: Column) -> Column:

@@ -350,7 +350,7 @@ def hours_yelp(spark, tables_dir):
 
 def assemble_week_hours(spark, tables_dir):
     """Week maps of opening hours for every capture with known days."""
-    return hours.assemble_week_hours(_t(spark, tables_dir, "captures"))
+    return hours.assemble_week_hours_from_rows(hours.day_rows(_t(spark, tables_dir, "captures")))
 
 
 # ---------------------------------------------------------------- crawl structure
