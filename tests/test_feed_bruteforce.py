@@ -145,3 +145,84 @@ def test_extract_embedded_json(spark, medium, caps):
             want.append((c["capture_id"], source, payload, _loads(payload) is not None))
     got = [tuple(r) for r in jobs.extract_embedded_json(spark, medium).collect()]
     assert collections.Counter(got) == collections.Counter(want)
+
+
+def _is_error(c):
+    body = c["body"] or ""
+    return c["status"] == 503 or bool(
+        re.search(r"<h1\b[^>]*>\s*This page is not available\s*</h1>", body)
+        or re.search(r"<p\b[^>]*>\s*Oops! Something went wrong\. Please try again\.\s*</p>", body))
+
+
+def test_quarantine_records(spark, medium, caps):
+    details = [c for c in caps if c["kind"] == "detail" and c["status"] == 200 and not _is_error(c)]
+    want = {}
+    for c in details:
+        body = c["body"] or ""
+        if c["provider"] == "google_restaurant":
+            seg = next((s for s in c["final_url"].split("/") if "@" in s), None)
+            try:
+                float(seg.split(",")[0].replace("@", "")), float(seg.split(",")[1])
+                coords = True
+            except (AttributeError, IndexError, ValueError):
+                coords = False
+            rating = re.search(r'<div\b[^>]*class="[^"]*fontDisplayLarge[^"]*"[^>]*>([^<]*)', body)
+            try:
+                numeric = rating is not None and float(rating.group(1).strip()) is not None
+            except ValueError:
+                numeric = False
+            complete = ("<h1" in body and re.search(r'<button\b[^>]*data-item-id="address"[^>]*aria-label="', body)
+                        and numeric and coords)
+            if not complete:
+                want[c["capture_id"]] = "google_incomplete"
+        elif c["provider"] == "tripadvisor":
+            if not re.search(r"define\('page-model'.*?\"session\"\s*:\s*\{[^{}]*\"uid\"\s*:\s*(\"[^\"]+\"|[1-9])",
+                             body, re.S):
+                want[c["capture_id"]] = "tripadvisor_no_session"
+        elif c["provider"] == "grubhub" and _loads(c["body"]) is None:
+            want[c["capture_id"]] = "unparseable"
+    per_url = collections.defaultdict(list)
+    for c in details:
+        if c["provider"] == "ubereats":
+            m = re.search(r'id="main-content"[^>]*>(?:(?!</main>).)*?<script[^>]*>(.*?)</script>', c["body"] or "",
+                          re.S)
+            per_url[c["url"]].append((c["capture_id"], m is not None and _loads(m.group(1)) is not None))
+    for url, seen in per_url.items():
+        bad = [cid for cid, ok in seen if not ok]
+        if len(bad) >= 3 and all(not ok for _, ok in seen):
+            for cid in bad:
+                want[cid] = "ubereats_unparseable"
+    got = {r.capture_id: r.reason for r in jobs.quarantine_records(spark, medium).collect()}
+    assert got == want and want
+
+
+def test_listings_without_details_and_unmatched_places(spark, medium, caps):
+    found = collections.defaultdict(set)
+    for c in caps:
+        if c["kind"] != "search" or c["status"] != 200:
+            continue
+        doc = _loads(c["body"])
+        if doc is None:
+            continue
+        if c["provider"] == "grubhub":
+            keys = [str(r["restaurant_id"]) for r in doc.get("results") or []]
+        elif c["provider"] == "yelp_com":
+            keys = list(doc["searchPageProps"]["rightRailProps"]["searchMapProps"]["hovercardData"])
+        elif c["provider"] == "ubereats":
+            keys = [i["store"]["storeUuid"] for i in doc["data"]["feedItems"] if i.get("store")]
+        else:
+            continue
+        for k in keys:
+            found[(c["provider"], k)].add(c["capture_id"])
+    detailed = {(c["provider"], c["parent_key"]) for c in caps if c["kind"] == "detail" and c["status"] == 200}
+    want = {(p, k, min(ids), len(ids)) for (p, k), ids in found.items() if (p, k) not in detailed}
+    got = {tuple(r) for r in jobs.listings_without_details(spark, medium).collect()}
+    assert got == want
+
+    matched = {(r.provider, r.place) for r in jobs.match_start_places(spark, medium).collect()}
+    places = {(r["provider"], r["place"]) for r in pq.read_table(f"{medium}/start_places.parquet").to_pylist()
+              if r["provider"] in ("grubhub", "ubereats", "tripadvisor")}
+    counts = collections.Counter((c["provider"], c["start_place"]) for c in caps if c["kind"] == "suggest")
+    want = {(p, place, counts.get((p, place), 0)) for p, place in places - matched}
+    got = {tuple(r) for r in jobs.unmatched_start_places(spark, medium).collect()}
+    assert got == want and want
