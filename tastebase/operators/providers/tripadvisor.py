@@ -63,9 +63,12 @@ def manifest_entries(captures: DataFrame) -> DataFrame:
                          .alias("entry_pos", "entry_key", "entry"))
 
 
-def raw_listings(captures: DataFrame) -> DataFrame:
-    """Every restaurant entry of a session page, with its page fields."""
-    entries = manifest_entries(captures).filter("has_session")
+def raw_listings(captures: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Every restaurant entry of a session page, with its page fields.
+
+    ``entries`` may be manifest entries already parsed by the caller.
+    """
+    entries = (entries if entries is not None else manifest_entries(captures)).filter("has_session")
     data = F.col("entry.data")
     rows = (entries.filter(data.contains(LISTINGS_KEY))
             .select("capture_id", "url", "scraping_date", "description", "entry_pos",
@@ -73,7 +76,7 @@ def raw_listings(captures: DataFrame) -> DataFrame:
     return rows
 
 
-def listings(captures: DataFrame, with_hours: bool = False) -> DataFrame:
+def listings(captures: DataFrame, with_hours: bool = False, entries: DataFrame | None = None) -> DataFrame:
     """One listing per restaurant entry; URL and description are the page's.
 
     With ``with_hours`` each row also carries its week of hours, built from
@@ -81,7 +84,7 @@ def listings(captures: DataFrame, with_hours: bool = False) -> DataFrame:
     """
     r = F.col("r")
     rating = r["reviewSummary"]["rating"].try_cast("double")
-    rows = raw_listings(captures)
+    rows = raw_listings(captures, entries)
     extra = []
     if with_hours:
         rows = with_week(rows, day_entries(r["open_hours"]["schedule"]))
@@ -100,14 +103,14 @@ def listings(captures: DataFrame, with_hours: bool = False) -> DataFrame:
         "scraping_date", "description", *extra)
 
 
-def menu(captures: DataFrame) -> DataFrame:
+def menu(captures: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """One row per item price, once per listing that has a menu provider."""
-    with_menu = (raw_listings(captures)
+    parsed = entries if entries is not None else manifest_entries(captures)
+    with_menu = (raw_listings(captures, parsed)
                  .filter(F.lower(F.col("r.menu.has_provider")) == "true")
                  .select("capture_id", F.col("pos").alias("listing_pos"),
                          F.col("r.external_reference.id").alias("restaurant_uuid")))
-    entries = manifest_entries(captures).filter("has_session")
-    menus = (entries.filter(F.col("entry.data").contains(MENU_KEY))
+    menus = (parsed.filter("has_session").filter(F.col("entry.data").contains(MENU_KEY))
              .select("capture_id", F.posexplode(F.from_json("entry.data", MENU_SCHEMA)[MENU_KEY]["providerMenu"]["menu"])
                      .alias("menu_pos", "m")))
     sections = menus.select("capture_id", "menu_pos", F.posexplode("m.sections").alias("section_pos", "s"))

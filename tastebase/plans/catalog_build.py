@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.operators import catalog, dedup
@@ -52,11 +53,12 @@ def _listing(df: DataFrame, provider: str) -> DataFrame:
     return df.select("capture_id", "pos", *cols)
 
 
-def provider_listings(captures: DataFrame, provider: str) -> DataFrame:
+def provider_listings(captures: DataFrame, provider: str, entries: DataFrame | None = None) -> DataFrame:
     """Complete listing rows of one provider, before geocoding and ids.
 
     Hours (and Google's photos) are read from the listing's own page in the
     same pass; only details and photos that live on other pages are joined.
+    ``entries`` may hold Tripadvisor manifest entries already parsed.
     """
     if provider == google.PROVIDER:
         rows = google.listings_and_rejects(captures, with_page_details=True)[0] \
@@ -66,7 +68,7 @@ def provider_listings(captures: DataFrame, provider: str) -> DataFrame:
     elif provider == tripadvisor.PROVIDER:
         pics = (collect_photos(captures.filter(F.col("provider") == provider))
                 .select(F.col("parent_key").alias("uuid"), "images"))
-        rows = (tripadvisor.listings(captures, with_hours=True).join(pics, "uuid", "left")
+        rows = (tripadvisor.listings(captures, with_hours=True, entries=entries).join(pics, "uuid", "left")
                 .withColumn("open_closed_time", F.coalesce("open_closed_time", _no_hours()))
                 .withColumn("images", F.coalesce("images", empty_strings())))
     elif provider == ubereats.PROVIDER:
@@ -78,13 +80,14 @@ def provider_listings(captures: DataFrame, provider: str) -> DataFrame:
     return _listing(rows, provider)
 
 
-def provider_menu(captures: DataFrame, provider: str, listings: DataFrame) -> DataFrame | None:
+def provider_menu(captures: DataFrame, provider: str, listings: DataFrame,
+                  entries: DataFrame | None = None) -> DataFrame | None:
     """Canonical menu rows of one provider with their arrival key (capture_id, position path)."""
     dates = captures.select("capture_id", "scraping_date")
     if provider == grubhub.PROVIDER:
         rows = grubhub.menu(captures).withColumn("_path", F.array("category_pos", "item_pos"))
     elif provider == tripadvisor.PROVIDER:
-        rows = tripadvisor.menu(captures).withColumn(
+        rows = tripadvisor.menu(captures, entries).withColumn(
             "_path", F.array("listing_pos", "menu_pos", "section_pos", "item_pos", "price_pos"))
     elif provider == ubereats.PROVIDER:
         rows = ubereats.menu(captures).withColumn("_path", F.array("query_pos", "section_pos", "entry_pos",
@@ -100,6 +103,18 @@ def provider_menu(captures: DataFrame, provider: str, listings: DataFrame) -> Da
                  F.col("_path").cast("array<long>").alias("path")).alias("_arrival"), *MENU_COLUMNS)
 
 
+def parsed_pages(captures: DataFrame, provider: str) -> DataFrame | None:
+    """Pages one provider's extractors all parse, parsed once and kept for the load.
+
+    Tripadvisor listings, hours and menus all come from the JSON nested in
+    the same detail pages; the parsed entries are persisted (spilling to
+    disk) while the load runs instead of parsing every page three times.
+    """
+    if provider != tripadvisor.PROVIDER:
+        return None
+    return tripadvisor.manifest_entries(captures).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Load:
     """New rows of one load, ready to append."""
@@ -163,10 +178,15 @@ def write_load(load: Load, out_dir: str, load_name: str) -> None:
 def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame | None, provider: str,
                   out_dir: str, run_ts: str, rating_floor: int = 0, menu_floor: int = 0) -> DataFrame:
     """One provider's crawl as a batch appended to the store; returns the new listings."""
-    listings = provider_listings(captures, provider)
-    menu = provider_menu(captures, provider, listings)
-    load = load_rows(listings, menu, geocodes, stored, run_ts, rating_floor=rating_floor, menu_floor=menu_floor)
-    write_load(load, out_dir, provider)
+    entries = parsed_pages(captures, provider)
+    try:
+        listings = provider_listings(captures, provider, entries)
+        menu = provider_menu(captures, provider, listings, entries)
+        load = load_rows(listings, menu, geocodes, stored, run_ts, rating_floor=rating_floor, menu_floor=menu_floor)
+        write_load(load, out_dir, provider)
+    finally:
+        if entries is not None:
+            entries.unpersist()
     return load.restaurants.sparkSession.read.parquet(f"{out_dir}/restaurants/load={provider}")
 
 
@@ -174,14 +194,22 @@ def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts
     """All providers loaded as one batch into an empty store, then consolidated."""
     listings = None
     menus = None
+    parsed = []
     for provider in PROVIDERS:
-        lst = provider_listings(captures, provider)
+        entries = parsed_pages(captures, provider)
+        if entries is not None:
+            parsed.append(entries)
+        lst = provider_listings(captures, provider, entries)
         listings = lst if listings is None else listings.unionByName(lst)
-        menu = provider_menu(captures, provider, lst)
+        menu = provider_menu(captures, provider, lst, entries)
         if menu is not None:
             menus = menu if menus is None else menus.unionByName(menu)
-    load = load_rows(listings, menus, geocodes, None, run_ts)
-    write_load(load, f"{out_dir}/loaded", "all")
+    try:
+        load = load_rows(listings, menus, geocodes, None, run_ts)
+        write_load(load, f"{out_dir}/loaded", "all")
+    finally:
+        for entries in parsed:
+            entries.unpersist()
     spark = captures.sparkSession
     stored = spark.read.parquet(f"{out_dir}/loaded/restaurants")
     result = dedup.consolidate(stored)
