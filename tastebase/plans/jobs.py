@@ -329,22 +329,27 @@ def collect_photos(spark, tables_dir):
 
 
 def hours_google(spark, tables_dir):
+    """Opening-hours rows of Google place pages: day and cleaned label."""
     return google.hours(_t(spark, tables_dir, "captures"))
 
 
 def hours_grubhub(spark, tables_dir):
+    """Grubhub opening hours: first range per day, shifted and in 12-hour form."""
     return grubhub.hours(_t(spark, tables_dir, "captures"))
 
 
 def hours_tripadvisor(spark, tables_dir):
+    """Tripadvisor opening hours: all ranges of a day in one string."""
     return tripadvisor.hours(_t(spark, tables_dir, "captures"))
 
 
 def hours_ubereats(spark, tables_dir):
+    """Uber Eats opening hours from structured data, accumulated per day."""
     return ubereats.hours(_t(spark, tables_dir, "captures"))
 
 
 def hours_yelp(spark, tables_dir):
+    """Yelp opening hours: day cells paired with time cells by position."""
     return yelp.hours(_t(spark, tables_dir, "captures"))
 
 
