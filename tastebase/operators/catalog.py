@@ -106,6 +106,22 @@ def provider_rating_profile(listings: DataFrame) -> DataFrame:
                  F.max("rating").alias("max_rating")))
 
 
+def menu_coverage(listings: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per provider: listings, listings with menu rows, menu rows and menu rows without a dish key.
+
+    Menu rows are counted per listing first (a partial aggregate on the
+    listing id) and only those per-listing counts are joined to listings.
+    """
+    per_listing = (menu.groupBy("restaurant_id")
+                   .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("uuid").isNull()).alias("keyless")))
+    joined = listings.select(F.col("id").alias("restaurant_id"), "provider").join(per_listing, "restaurant_id", "left")
+    return (joined.groupBy("provider")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.count("rows").alias("listings_with_menu"),
+                 F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("menu_rows"),
+                 F.coalesce(F.sum("keyless"), F.lit(0)).cast("bigint").alias("keyless_menu_rows")))
+
+
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 LATEST_LISTING_SQL = """
@@ -163,3 +179,13 @@ SELECT provider, count(*) AS listings, count(rating) AS rated, count(*) FILTER (
        min(rating) AS min_rating, avg(rating) AS avg_rating, max(rating) AS max_rating
 FROM restaurants GROUP BY provider
 """
+
+MENU_COVERAGE_SQL = """
+SELECT r.provider, count(*) AS listings, count(m.rows) AS listings_with_menu,
+       CAST(COALESCE(sum(m.rows), 0) AS BIGINT) AS menu_rows,
+       CAST(COALESCE(sum(m.keyless), 0) AS BIGINT) AS keyless_menu_rows
+FROM restaurants r
+LEFT JOIN (SELECT restaurant_id, count(*) AS rows, count(*) FILTER (WHERE uuid IS NULL) AS keyless
+           FROM menu_items GROUP BY restaurant_id) m ON m.restaurant_id = r.id
+GROUP BY r.provider
+"""

@@ -94,6 +94,11 @@ def provider_rating_profile(spark, tables_dir):
     return catalog.provider_rating_profile(_t(spark, tables_dir, "restaurants"))
 
 
+def menu_coverage(spark, tables_dir):
+    """Per provider: how many stored listings have menu rows, and how many menu rows lack a dish key."""
+    return catalog.menu_coverage(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "menu_items"))
+
+
 def dedup_menu(spark, tables_dir):
     """Menu rows with one row per dish key (lowest id); keyless rows all kept."""
     return dedup.dedup_menu(_t(spark, tables_dir, "menu_items")).select("id", "uuid", "restaurant_id", "name")
