@@ -2,9 +2,9 @@
 
 Test items are cut into windows of 13 words.  Each window is filed in a hash
 table under its longest word; the table is broadcast in blocks of bounded size
-and every word of every document is looked up in it.  A found word is
-compared with the item word by word in both directions, so a hit is exact.
-All steps are built-in DataFrame functions.
+and every word of every document is looked up in it.  Where a word is found,
+the document's words around it are compared with the whole window, so a hit is
+exact.  All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastebase.llm.base import saved
 
 WINDOW = 13
-BLOCK_ITEMS = 20_000     # benchmark items whose table is broadcast at once
+BLOCK_WINDOWS = 200_000   # windows that are broadcast at once
 CONTAMINATED_SHARE = 20  # one word in so many
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -32,43 +32,32 @@ def words(text: Column) -> Column:
 
 
 def window_table(benchmark: DataFrame) -> DataFrame:
-    """One row per item word that some window is filed under: ``word``, ``item_id``, ``at`` and the ``item`` words.
+    """One row per item and window: ``word`` (its longest), ``at`` (that word's place), ``size``, ``item_id``, ``window``.
 
     An item shorter than a window is one window; an item without words has none.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("item") - WINDOW + 1, F.lit(1)))
-
-    def longest(start: Column) -> Column:
-        ranked = F.transform(F.slice("item", start, F.lit(WINDOW)), lambda w, i: F.struct(F.length(w), -i))
-        return start - 1 - F.array_max(ranked)["col2"]
-
-    return (items.withColumn("at", F.explode(F.array_distinct(F.transform(starts, longest))))
-            .select(F.expr("item[at]").alias("word"), "item_id", "at", "item").distinct())
-
-
-def _run(a: Column, b: Column) -> Column:
-    """How many leading elements of two arrays of equal length are equal."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x == y), F.lit(False))
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+    windows = items.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("item", i, F.lit(WINDOW)))).alias("w"))
+    longest = F.array_max(F.transform("w", lambda w, i: F.struct(F.length(w).alias("length"), (-i).alias("back"))))
+    return (windows.withColumn("at", -longest["back"])
+            .select(F.expr("w[at]").alias("word"), "at", F.size("w").alias("size"), "item_id",
+                    F.concat_ws(" ", "w").alias("window")).distinct())
 
 
 def find_windows(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """Runs of document words that consist of benchmark windows: the keys of ``docs``, ``item_id``, ``first``, ``last``.
+    """Where benchmark windows occur: the key columns of ``docs``, ``item_id``, ``first`` and ``last`` word.
 
-    ``docs`` has key columns and an array ``words``.
+    ``docs`` has key columns and an array ``words``.  The array itself never
+    leaves the join.
     """
-    keys = [c for c in docs.columns if c != "words"]
-    back = F.least(F.col("pos"), F.col("at"), F.lit(WINDOW - 1))
-    ahead = F.least(F.size("words") - 1 - F.col("pos"), F.size("item") - 1 - F.col("at"), F.lit(WINDOW - 1))
-    near = (docs.select(*keys, "words", F.posexplode("words").alias("pos", "word")).join(F.broadcast(table), "word")
-            .select(*keys, "pos", "item_id", F.size("item").alias("length"),
-                    _run(F.reverse(F.slice("words", F.col("pos") - back + 1, back)),
-                         F.reverse(F.slice("item", F.col("at") - back + 1, back))).alias("left"),
-                    _run(F.slice("words", F.col("pos") + 2, ahead), F.slice("item", F.col("at") + 2, ahead)).alias("right")))
-    return (near.where(F.col("left") + F.col("right") + 1 >= F.least(F.col("length"), F.lit(WINDOW)))
-            .select(*keys, "item_id", (F.col("pos") - F.col("left")).alias("first"),
-                    (F.col("pos") + F.col("right")).alias("last")))
+    keys = [F.col(f"d.{c}") for c in docs.columns if c != "words"]
+    each = docs.select("*", F.posexplode("words").alias("pos", "word")).alias("d")
+    first = F.col("pos") - F.col("at")
+    around = F.concat_ws(" ", F.slice("words", F.greatest(first + 1, F.lit(1)), F.col("size")))
+    same = (F.col("d.word") == F.col("t.word")) & (first >= 0) & (around == F.col("window"))
+    return (each.join(F.broadcast(table.alias("t")), same)
+            .select(*keys, "item_id", first.alias("first"), (first + F.col("size") - 1).alias("last")))
 
 
 def _covered(runs: Column) -> Column:
@@ -90,10 +79,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id count as hit words, but not as items.
     """
     table = saved(window_table(benchmark), "benchmark-windows")
-    blocks = -(-table.select("item_id").distinct().count() // BLOCK_ITEMS)
+    blocks = max(1, -(-table.count() // BLOCK_WINDOWS))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
-    part = F.pmod(F.xxhash64("item_id"), F.lit(max(blocks, 1)))
-    runs = reduce(DataFrame.unionByName, [find_windows(keyed, table.where(part == i)) for i in range(max(blocks, 1))])
+    part = F.pmod(F.xxhash64("window"), F.lit(blocks))
+    runs = reduce(DataFrame.unionByName, [find_windows(keyed, table.where(part == i)) for i in range(blocks)])
     ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
     hits = (runs.groupBy("doc_id", "text_key")
             .agg(_covered(F.collect_set(F.struct("first", "last"))).alias("n_hit"), ids.alias("ids")).alias("h"))
