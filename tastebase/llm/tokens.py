@@ -32,8 +32,9 @@ from tastebase.llm.base import chunks
 
 _WORDS = re.compile(" *[^ ]+| +")
 _SPACE = "▁"
-_INDEX_CHARS = 400_000         # characters indexed at once
-_CACHED_WORDS = 400_000        # encoded words kept by a task
+_INDEX_CHARS = 150_000         # characters indexed at once
+_BATCH_CHARS = 500_000         # characters encoded at once
+_CACHED_WORDS = 250_000        # encoded words kept by a task
 _NEVER = np.int64(2**40)
 
 
@@ -318,7 +319,7 @@ def encode_with(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield pd.Series([ids for part in chunks(texts) for ids in encoder.encode(part)], dtype=object)
+            yield pd.Series([ids for part in chunks(texts, _BATCH_CHARS) for ids in encoder.encode(part)], dtype=object)
 
     return encode
 
