@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebase.llm import decontamination, language, licenses, personal_data, quality, tokens, warc
+from tastebase.llm import decontamination, language, licenses, near_duplicates, personal_data, quality, tokens, toxicity, warc
 from tastebase.llm.base import id_remainder, read_table, saved
 from tastebase.session import scratch_dir
 
@@ -69,3 +69,18 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, model_file: str | N
     encoded = docs.select("doc_id", "text", tokens.encode_with(vocabulary)("text").alias("ids"))
     same = tokens.decode_with(vocabulary)("ids") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(True))
+    network = toxicity.train(*toxicity.labelled_sample(docs, labels.where(~held_out)))
+    score = toxicity.toxicity_of(network)("text")
+    return (docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+            .withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0)))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates of every document, named by its smallest id."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
