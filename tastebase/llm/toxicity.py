@@ -29,7 +29,7 @@ STATE, WORD_DIM, CHAR_DIM = 8, 8, 8
 CHAR_PAIRS = 1024
 VOCABULARY = 30_000
 SAMPLE_ROWS = 800                # labelled documents per label
-SAMPLE_CHARS = 8_000             # longer documents are not used for training
+SAMPLE_CHARS = 20_000            # longer documents are not used for training
 ROUNDS, STEPS, BATCH, RATE, DECAY = 4, 50, 128, 0.01, 1.0
 _BLOCK = 4096
 
@@ -46,13 +46,14 @@ def words_of(text: str) -> list[bytes]:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[tuple[str, int]], float]:
     """At most ``rows`` labelled texts per label, picked by a hash of the id, and the share of toxic labels."""
-    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(
-        docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text"), "doc_id")
-    counts = {r[0]: r[1] for r in labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64(F.lit("toxicity sample"), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
     share = F.when(F.col("toxic") == 1, 1.5 * rows / max(counts.get(1, 1), 1)).otherwise(1.5 * rows / max(counts.get(0, 1), 1))
-    picked = sorted((r["toxic"], r["place"], r["text"]) for r in
-                    usable.withColumn("place", place).where(F.col("place") < share).select("toxic", "place", "text").collect())
+    chosen = labels.withColumn("place", place).where(F.col("place") < share)
+    # About three times ``rows`` ids at any size of the tables, so the texts need no shuffle.
+    texts = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    picked = sorted((r["toxic"], r["place"], r["text"]) for r in texts.select("toxic", "place", "text").collect())
     sample = [(text, label) for want in (0, 1) for label, _, text in [p for p in picked if p[0] == want][:rows]]
     return sample, counts.get(1, 0) / max(sum(counts.values()), 1)
 
