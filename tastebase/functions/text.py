@@ -105,7 +105,9 @@ def _decode_unicode_escapes(s: pd.Series) -> pd.Series:
     def one(v):
         if v is None or "\\u" not in v:
             return v
-        return _UNICODE_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), v)
+        text = _UNICODE_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), v)
+        # Two escapes of a surrogate pair are one character; a lone half has none.
+        return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
     return s.map(one)
 
 
@@ -116,7 +118,7 @@ def reread_latin1_as_utf8(c) -> Column:
     so does text whose Latin-1 bytes are not valid UTF-8.
     """
     c = col_of(c)
-    latin1 = c.rlike("^[\\x00-\\xff]*$") & c.rlike("[\\x80-\\xff]")
+    latin1 = c.rlike("\\A[\\x00-\\xff]*\\z") & c.rlike("[\\x80-\\xff]")
     as_utf8 = F.encode(c, "ISO-8859-1").cast("string")
     return F.when(latin1 & F.is_valid_utf8(as_utf8), as_utf8).otherwise(c)
 

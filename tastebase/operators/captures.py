@@ -162,7 +162,7 @@ def flatten_json(text: str) -> list[tuple[str, str | None]]:
     doc = json.loads(text, parse_float=str, parse_int=str, parse_constant=str, object_pairs_hook=_Obj)
     leaves: dict[str, str | None] = {}
 
-    def walk(node, prefix):
+    def walk(node, prefix, top=False):
         if isinstance(node, _Obj):
             children = ((key, value) for key, value in node.pairs)
         elif isinstance(node, list):
@@ -173,10 +173,15 @@ def flatten_json(text: str) -> list[tuple[str, str | None]]:
             leaves[prefix] = leaf
             return
         for key, value in children:
-            walk(value, key if prefix == "" else f"{prefix}.{key}")
+            walk(value, key if top else f"{prefix}.{key}")
 
-    walk(doc, "")
-    return list(leaves.items())
+    walk(doc, "", top=True)
+    return [(_whole(path), _whole(value)) for path, value in leaves.items()]
+
+
+def _whole(text: str | None) -> str | None:
+    """The text with lone surrogate halves, which no encoding can store, replaced."""
+    return text if text is None or text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 FLATTEN_SCHEMA = "capture_id long, path string, value string"

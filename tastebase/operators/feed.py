@@ -52,7 +52,19 @@ def route_items(feed: DataFrame) -> DataFrame:
 def members(records: DataFrame) -> DataFrame:
     """(feed_id, key, value variant) for every top-level member of object records."""
     as_map = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-    return records.select("feed_id", F.explode(as_map).alias("key", "value"))
+    return records.select("feed_id", "record", F.explode(as_map).alias("key", "value"))
+
+
+def written_number(record: Column, key: Column, value: Column) -> Column:
+    """A number as the record spells it: 4.50 stays 4.50 and 1e3 stays 1e3.
+
+    The text after the key counts if it has the parsed value; a nested member
+    of the same name may come first, and then the parsed number is written out.
+    """
+    pattern = F.concat(F.lit('"\\Q'), key, F.lit('\\E"\\s*:\\s*(-?[0-9][-+.0-9eE]*)'))
+    text = F.call_function("regexp_extract", record, pattern, F.lit(1))
+    plain = F.to_json(value)
+    return F.when(text.try_cast("double") == plain.try_cast("double"), text).otherwise(plain)
 
 
 def conform_values(records: DataFrame) -> DataFrame:
@@ -61,7 +73,7 @@ def conform_values(records: DataFrame) -> DataFrame:
     kind = F.schema_of_variant(F.col("value"))
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     text = F.when(kind == "STRING", F.try_variant_get(F.col("value"), "$", "string")) \
-        .when(kind != "VOID", F.to_json(F.col("value")))
+        .when(kind != "VOID", written_number(F.col("record"), F.col("key"), F.col("value")))
     numeric = F.when(text.isNull() | ustrip(text).isin("", "None"), F.lit(None).cast("string")).otherwise(text)
     other = F.when(text.isNull() | (text == "None"), F.lit("")).otherwise(F.replace(text, F.lit("\\"), F.lit("")))
     value = F.when(F.col("key").isin(*NUMERIC_KEYS), numeric).otherwise(other)
@@ -180,7 +192,8 @@ def item_providers(feed: DataFrame) -> DataFrame:
         F.lit(False).alias("_is_listing"))
     earlier = Window.partitionBy("_key").orderBy("feed_id").rowsBetween(Window.unboundedPreceding, -1)
     keyed = listing.unionByName(menu).filter(F.col("_key").isNotNull())
-    asof = keyed.withColumn("_prev", F.last(F.when(F.col("_is_listing"), F.col("_own")), ignorenulls=True).over(earlier))
+    asof = keyed.withColumn("_prev", F.last(F.when(F.col("_is_listing"), F.struct("_own")), ignorenulls=True)
+                            .over(earlier)["_own"])
     resolved = asof.select("feed_id", F.when(F.col("_is_listing"), F.col("_own")).otherwise(F.col("_prev"))
                            .alias("item_provider"))
     unkeyed = (listing.unionByName(menu).filter(F.col("_key").isNull())

@@ -15,13 +15,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tastebase.operators import catalog, dedup
 from tastebase.operators.ids import assign_ids, max_id
 from tastebase.operators.listings import attach_details
 from tastebase.operators.photos import collect_photos
 from tastebase.operators.providers import empty_strings, google, grubhub, tripadvisor, ubereats, yelp
+from tastebase.sources.tables import path_exists
 
 PROVIDERS = (google.PROVIDER, grubhub.PROVIDER, tripadvisor.PROVIDER, ubereats.PROVIDER, yelp.PROVIDER)
 
@@ -175,19 +176,40 @@ def write_load(load: Load, out_dir: str, load_name: str) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/{table}/load={load_name}")
 
 
+def other_loads(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """Rows of a stored table from all loads but ``name``; None where nothing is stored yet."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).filter(F.col("load") != name)
+
+
 def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame | None, provider: str,
                   out_dir: str, run_ts: str, rating_floor: int = 0, menu_floor: int = 0) -> DataFrame:
-    """One provider's crawl as a batch appended to the store; returns the new listings."""
+    """One provider's crawl as a batch appended to the store; returns the new listings.
+
+    A crawl is known by its provider and first and last capture.  Ids continue
+    after all other loads in the store, so loads never share ids, and
+    repeating a load replaces its own rows only.
+    """
+    spark = captures.sparkSession
+    first, last = captures.filter(F.col("provider") == provider).agg(F.min("capture_id"), F.max("capture_id")).first()
+    name = f"{provider}-{first}-{last}"
+    others = {table: other_loads(spark, f"{out_dir}/{table}", name) for table in ("restaurants", "rating", "menu_items")}
+    if others["restaurants"] is not None:
+        earlier = others["restaurants"].select("id", "uuid")
+        stored = earlier if stored is None else stored.select("id", "uuid").unionByName(earlier)
+    rating_floor, menu_floor = (max(floor, max_id(others[table]) if others[table] is not None else 0)
+                                for table, floor in (("rating", rating_floor), ("menu_items", menu_floor)))
     entries = parsed_pages(captures, provider)
     try:
         listings = provider_listings(captures, provider, entries)
         menu = provider_menu(captures, provider, listings, entries)
         load = load_rows(listings, menu, geocodes, stored, run_ts, rating_floor=rating_floor, menu_floor=menu_floor)
-        write_load(load, out_dir, provider)
+        write_load(load, out_dir, name)
     finally:
         if entries is not None:
             entries.unpersist()
-    return load.restaurants.sparkSession.read.parquet(f"{out_dir}/restaurants/load={provider}")
+    return spark.read.parquet(f"{out_dir}/restaurants/load={name}")
 
 
 def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts: str) -> dedup.Consolidation:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tastebase.operators import (captures, catalog, dedup, feed, hours, links, listings, photos, seeds, store,
+from tastebase.operators import (captures, catalog, dedup, feed, hours, ids, links, listings, photos, seeds, store,
                                  text_jobs)
 from tastebase.operators.ids import max_id
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
@@ -39,15 +39,17 @@ def duplicates_by_name_address(spark, tables_dir):
     return dedup.duplicates_by_name_address(_t(spark, tables_dir, "restaurants"))
 
 
-def merge_by_coordinates(spark, tables_dir):
-    """First merge pass: each equal-coordinate group collapsed to its lowest id."""
+def merge_by_coordinates(spark, tables_dir, out_dir: str | None = None):
+    """First merge pass: each equal-coordinate group collapsed to its lowest id; the id map is stored as ``id_map``."""
     result = dedup.merge_by_coordinates(_t(spark, tables_dir, "restaurants"))
+    result.id_map.write.mode("overwrite").parquet(f"{out_dir or scratch_dir(spark, 'merge_by_coordinates')}/id_map")
     return result.merged.select("id", "uuid", "name", "address", "rating", "latitude", "longitude")
 
 
-def merge_by_name_address(spark, tables_dir):
-    """Name-and-address merge on the stored rows."""
+def merge_by_name_address(spark, tables_dir, out_dir: str | None = None):
+    """Name-and-address merge on the stored rows; the id map is stored as ``id_map``."""
     result = dedup.merge_by_name_address(_t(spark, tables_dir, "restaurants"))
+    result.id_map.write.mode("overwrite").parquet(f"{out_dir or scratch_dir(spark, 'merge_by_name_address')}/id_map")
     return result.merged.select("id", "uuid", "name", "address", "rating")
 
 
@@ -142,9 +144,16 @@ def missing_geocodes(spark, tables_dir):
     return catalog.missing_geocodes(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "geocodes"))
 
 
-def rating_history(spark, tables_dir, run_ts: str = DEFAULT_RUN_TS):
-    """One rating observation per stored listing, stamped with the load time."""
-    return catalog.rating_history(_t(spark, tables_dir, "restaurants"), F.lit(run_ts))
+def rating_history(spark, tables_dir, run_ts: str = DEFAULT_RUN_TS, out_dir: str | None = None):
+    """One rating observation per stored listing, stamped with the load time.
+
+    ``out_dir`` gets the stored rating table with these rows appended under new ids.
+    """
+    new = catalog.rating_history(_t(spark, tables_dir, "restaurants"), F.lit(run_ts))
+    stored = _t(spark, tables_dir, "rating")
+    appended = ids.assign_ids(new, "restaurant_id", max_id(stored)).select(stored.columns)
+    stored.unionByName(appended).write.mode("overwrite").parquet(f"{out_dir or scratch_dir(spark, 'rating_history')}/rating")
+    return new
 
 
 def orphan_rating_rows(spark, tables_dir):

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Runtime settings every job relies on.  JSON documents with repeated keys are
 # legal input (the last value wins, as in most JSON readers); AQE re-plans
 # joins and splits skewed partitions at run time.
+# Column names are compared exactly: a feed may carry both ``name`` and ``Name``.
 RUNTIME_CONF = {
+    "spark.sql.caseSensitive": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
