@@ -30,7 +30,7 @@ CHAR_PAIRS = 1024
 VOCABULARY = 30_000
 SAMPLE_ROWS = 800                # labelled documents per label
 SAMPLE_CHARS = 20_000            # longer documents are not used for training
-ROUNDS, STEPS, BATCH, RATE, DECAY = 4, 50, 128, 0.01, 1.0
+ROUNDS, STEPS, BATCH, RATE, DECAY = 4, 50, 128, 0.004, 1.0
 _BLOCK = 4096
 
 Parameters = dict[str, np.ndarray]
