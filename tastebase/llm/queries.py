@@ -66,9 +66,9 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, model_file: str | N
     """
     vocabulary = tokens.load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", "text", tokens.encode_with(vocabulary)("text").alias("ids"))
-    same = tokens.decode_with(vocabulary)("ids") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+    both = docs.select("doc_id", "text", tokens.encode_and_decode_with(vocabulary)("text").alias("found"))
+    same = F.col("found.text") == F.coalesce("text", F.lit(""))
+    return both.select("doc_id", F.size("found.ids").alias("n_ids"), "found.ids", same.alias("round_trip"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ _WORDS = re.compile(" *[^ ]+| +")
 _SPACE = "▁"
 _INDEX_CHARS = 150_000         # characters indexed at once
 _BATCH_CHARS = 500_000         # characters encoded at once
-_CACHED_WORDS = 250_000        # encoded words kept by a task
+_CACHED_WORDS = 150_000        # encoded words kept by a task
 _NEVER = np.int64(2**40)
 
 
@@ -324,21 +324,47 @@ def encode_with(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     return encode
 
 
-def decode_with(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """Column function: piece ids to their text; null becomes an empty text.
-
-    Byte pieces that form no valid UTF-8 become replacement characters.
-    """
+def _byte_table(vocabulary: Vocabulary) -> list[bytes]:
+    """UTF-8 bytes of every piece."""
     table = [p.encode() for p in vocabulary.pieces]
     for b, i in enumerate(vocabulary.byte_ids):
         table[i] = bytes([b])
-    shared = SparkContext.getOrCreate().broadcast(table)
+    return table
+
+
+def decode_ids(table: list[bytes], ids: np.ndarray | None) -> str:
+    """The text of some piece ids; bytes that are no valid UTF-8 become replacement characters."""
+    if ids is None:
+        return ""
+    text = b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")
+    return text.replace(_SPACE, " ").removeprefix(" ")
+
+
+def decode_with(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """Column function: piece ids to their text; null becomes an empty text."""
+    shared = SparkContext.getOrCreate().broadcast(_byte_table(vocabulary))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = shared.value
         for rows in batches:
-            texts = [b"".join([table[i] for i in ids]) if ids is not None else b"" for ids in rows]
-            yield pd.Series([t.decode("utf-8", "replace").replace(_SPACE, " ").removeprefix(" ") for t in texts], dtype=object)
+            yield pd.Series([decode_ids(shared.value, ids) for ids in rows], dtype=object)
 
     return decode
+
+
+def encode_and_decode_with(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """Column function: text to a struct of its piece ``ids`` and the ``text`` that they decode to.
+
+    Both steps share one Python worker, which halves the memory beside the JVM.
+    """
+    shared = SparkContext.getOrCreate().broadcast(vocabulary)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, table = Encoder(shared.value), _byte_table(shared.value)
+        for texts in batches:
+            ids = [found for part in chunks(texts, _BATCH_CHARS) for found in encoder.encode(part)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "text": pd.Series([decode_ids(table, found) for found in ids], dtype=object)})
+
+    return run
