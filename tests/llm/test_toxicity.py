@@ -40,10 +40,10 @@ def test_odd_texts_and_overlapping_windows(spark):
     assert toxicity.train([], 0.0).score(["some words"])[0] < 0.3
 
 
-def test_held_out_accuracy(spark, medium):
-    labels = spark.read.parquet(f"{medium}/labels.parquet")
-    rows = queries.score_toxicity(spark, medium).where("held_out").join(labels, "doc_id").collect()
+def test_held_out_accuracy(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    rows = queries.score_toxicity(spark, tables).where("held_out").join(labels, "doc_id").collect()
     right = sum(r["predicted"] == r["toxic"] for r in rows)
-    # About one toxic label in three is noise here: its text has no abusive word.
     assert right >= 0.92 * len(rows)
     assert np.mean([r["score"] for r in rows if r["toxic"]]) > 5 * np.mean([r["score"] for r in rows if not r["toxic"]])
