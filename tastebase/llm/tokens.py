@@ -32,9 +32,9 @@ from tastebase.llm.base import chunks
 
 _WORDS = re.compile(" *[^ ]+| +")
 _SPACE = "▁"
-_INDEX_CHARS = 150_000         # characters indexed at once
+_INDEX_CHARS = 250_000         # characters indexed at once
 _BATCH_CHARS = 500_000         # characters encoded at once
-_CACHED_WORDS = 150_000        # encoded words kept by a task
+_CACHED_WORDS = 600_000        # encoded words kept by a task
 _NEVER = np.int64(2**40)
 
 
