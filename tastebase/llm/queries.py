@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebase.llm import decontamination, language, licenses, near_duplicates, personal_data, quality, tokens, toxicity, warc
+from tastebase.llm import decontamination, language, licenses, near_duplicates, personal_data, quality, repeated_text, tokens, toxicity, warc
 from tastebase.llm.base import id_remainder, read_table, saved
 from tastebase.session import scratch_dir
 
@@ -84,3 +84,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document, named by its smallest id."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds, as sizes and a digest."""
+    return repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents")).drop("kept")
