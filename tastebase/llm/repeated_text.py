@@ -29,7 +29,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebase.llm.base import saved
@@ -39,7 +39,8 @@ WIDTH = 50                  # bytes of a repeated string
 ANCHOR = 24                 # bytes of the strings whose smallest hash keys a window
 PIECE = 64                  # most windows of one piece
 STEP_BYTES = 1_000_000      # text that one numpy step works on
-BLOCK_BYTES = 50_000        # text of one suffix array
+STEP_ROWS = 100_000         # pieces that one numpy step works on
+BLOCK_BYTES = 200_000       # text of one suffix array
 CROWD = 1_000               # pieces of one key that a suffix array takes; windows of larger ones are grouped by text
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,6 +105,12 @@ def suffix_array(text: list[int]) -> list[int]:
     return result
 
 
+def _running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays t and v such that ``(t[b] - t[a]) * v[a]`` depends on the bytes from a to b only."""
+    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), x)])) for x in (_BASE, _INVERSE))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * power[:-1])]), inverse
+
+
 def _window_pieces(parts: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     """Pieces of ``(doc_id, text_key, offset, bytes)`` parts.
 
@@ -113,9 +120,7 @@ def _window_pieces(parts: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     """
     data = np.frombuffer(b"".join(p[3] for p in parts), dtype=np.uint8)
     size = np.array([len(p[3]) for p in parts])
-    power = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), _BASE)]))
-    inverse = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), _INVERSE)]))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * power[:-1])])
+    total, inverse = _running_hash(data)
     key = _mixed((total[ANCHOR:] - total[:-ANCHOR]) * inverse[:-ANCHOR])
     left, reach = WIDTH - ANCHOR + 1, 1
     while reach < left:
@@ -169,6 +174,59 @@ def _pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _window_pieces(held)
 
 
+def _judge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pieces sorted by key, piece and id: those with an earlier whole copy, and those that may share windows with others.
+
+    The first and the last key of a step may go on outside it, so their pieces all count as the latter.
+    """
+    before = None
+    for table in _tables(batches, STEP_ROWS):
+        key, piece, doc, repeated = (table[name].to_numpy() for name in ("key", "piece", "doc_id", "repeated"))
+        new_key = np.append(True, key[1:] != key[:-1])
+        start = np.flatnonzero(new_key | np.append(True, piece[1:] != piece[:-1]))
+        first = doc[start]
+        if before and before[:2] == (key[0], piece[0]):
+            first[0] = before[2]
+        earliest = np.repeat(first, np.diff(np.append(start, len(key))))
+        start = np.flatnonzero(new_key)
+        several = np.minimum.reduceat(earliest, start) < np.maximum.reduceat(earliest, start)
+        several[[0, -1]] = True
+        repeated = repeated | (doc > earliest)
+        before = key[-1], piece[-1], earliest[-1]
+        table = table.set_column(table.column_names.index("repeated"), "repeated", pa.array(repeated))
+        yield from table.filter(pa.array(repeated | np.repeat(several, np.diff(np.append(start, len(key)))))).to_batches()
+
+
+def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of at least ``rows`` rows, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _with_shared_windows(rows: list[tuple]) -> list[tuple]:
+    """The rows with a window whose hash another document's row has too: pieces often share no more than their key."""
+    size = np.array([len(r[4]) for r in rows])
+    total, inverse = _running_hash(np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint8))
+    value = (total[WIDTH:] - total[:-WIDTH]) * inverse[:-WIDTH]
+    row = np.repeat(np.arange(len(rows)), size)[:len(value)]
+    inside = np.arange(len(value)) + WIDTH <= np.cumsum(size)[row]
+    value, row = value[inside], row[inside]
+    order = np.argsort(value)
+    value, row = value[order], row[order]
+    doc = np.array([r[1] for r in rows], dtype=np.int64)[row]
+    first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    shared = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
+    return [rows[k] for k in np.unique(row[np.repeat(shared, np.diff(np.append(first, len(row))))])]
+
+
 def _repeats_in_block(rows: list[tuple]) -> list[tuple]:
     """Repeated stretches among ``(key, doc_id, text_key, start, bytes)`` rows, found in their suffix array."""
     text = b"".join(r[4] for r in rows)
@@ -191,7 +249,9 @@ def _repeats_in_block(rows: list[tuple]) -> list[tuple]:
 def _repeats_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches of pieces sorted by key; a block ends only between two keys."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*_repeats_in_block(rows))) or [()] * 4
+        rows = _with_shared_windows(rows)
+        columns = list(zip(*_repeats_in_block(rows))) if rows else []
+        columns = columns or [()] * 4
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                           names=["doc_id", "text_key", "start", "windows"])
@@ -228,14 +288,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     pieces = known.mapInArrow(_pieces_of, PIECES)
     # Stretches that are settled already take part under keys of their own, and so spread evenly.
     pieces = pieces.withColumn("key", F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(F.col("key")))
-    per_piece, per_key = Window.partitionBy("key", "repeated", "piece"), Window.partitionBy("key", "repeated")
-    judged = (pieces.withColumn("first", F.min("doc_id").over(per_piece))
-              .withColumn("others", F.min("piece").over(per_key) != F.max("piece").over(per_key))
-              .withColumn("first_of_key", F.min("doc_id").over(per_key))
-              .withColumn("last_of_key", F.max("first").over(per_key))
-              .withColumn("repeated", F.col("repeated") | (F.col("doc_id") > F.col("first")))
-              .where("repeated OR (others AND first_of_key < last_of_key)")
-              .select("key", "doc_id", "text_key", "start", "windows", "repeated"))
+    judged = (pieces.repartition("key").sortWithinPartitions("key", "piece", "doc_id").mapInArrow(_judge_pieces, PIECES)
+              .drop("piece"))
     judged = saved(judged, "repeated-pieces")
 
     edges = (judged.where("NOT repeated").groupBy("doc_id", "text_key")

@@ -58,7 +58,7 @@ def test_equals_brute_force(spark):
     assert removed(spark, docs) == brute_force(docs)
 
 
-@pytest.mark.parametrize("setting", [{"CROWD": 2}, {"STEP_BYTES": 150, "BLOCK_BYTES": 300}])
+@pytest.mark.parametrize("setting", [{"CROWD": 2}, {"STEP_BYTES": 150, "STEP_ROWS": 1, "BLOCK_BYTES": 300}])
 def test_frequent_keys_long_texts_and_small_blocks(spark, monkeypatch, setting):
     for name, value in setting.items():
         monkeypatch.setattr(rt, name, value)
