@@ -41,7 +41,7 @@ PIECE = 64                  # most windows of one piece
 STEP_BYTES = 1_000_000      # text that one numpy step works on
 STEP_ROWS = 100_000         # pieces that one numpy step works on
 BLOCK_BYTES = 200_000       # text of one suffix array
-CROWD = 1_000               # pieces of one key that a suffix array takes; windows of larger ones are grouped by text
+CROWD = 20_000              # most pieces (2 MB) of one key in a suffix array; beyond it, windows are grouped by text
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -211,47 +211,78 @@ def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _with_shared_windows(rows: list[tuple]) -> list[tuple]:
-    """The rows with a window whose hash another document's row has too: pieces often share no more than their key."""
+def _shared_parts(rows: list[tuple]) -> list[tuple]:
+    """``(key, doc_id, text_key, start, bytes)`` rows cut down to the part that another document may share.
+
+    The part runs from the first to the last window whose hash another
+    document's row has too.  Rows that share no more than their key go.
+    """
     size = np.array([len(r[4]) for r in rows])
+    begin = np.cumsum(size) - size
     total, inverse = _running_hash(np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint8))
     value = (total[WIDTH:] - total[:-WIDTH]) * inverse[:-WIDTH]
     row = np.repeat(np.arange(len(rows)), size)[:len(value)]
-    inside = np.arange(len(value)) + WIDTH <= np.cumsum(size)[row]
-    value, row = value[inside], row[inside]
-    order = np.argsort(value)
-    value, row = value[order], row[order]
-    doc = np.array([r[1] for r in rows], dtype=np.int64)[row]
-    first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    at = np.flatnonzero(np.arange(len(value)) + WIDTH <= (begin + size)[row])
+    at = at[np.argsort(value[at])]
+    first = np.flatnonzero(np.append(True, np.diff(value[at]) != 0))
+    doc = np.array([r[1] for r in rows], dtype=np.int64)[row[at]]
     shared = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-    return [rows[k] for k in np.unique(row[np.repeat(shared, np.diff(np.append(first, len(row))))])]
+    at = np.sort(at[np.repeat(shared, np.diff(np.append(first, len(at))))])
+    if not len(at):
+        return []
+    kept, low = np.unique(row[at], return_index=True)
+    high = np.append(low[1:], len(at)) - 1
+    return [(*rows[k][:3], rows[k][3] + int(a), rows[k][4][a: b + WIDTH])
+            for k, a, b in zip(kept, at[low] - begin[kept], at[high] - begin[kept])]
+
+
+def _earliest_documents(texts: dict[bytes, int]) -> np.ndarray:
+    """For each byte of the joined texts, the smallest document of the window that starts there.
+
+    ``texts`` maps each text to its smallest document.  Equal windows are
+    neighbours in the suffix array of the joined texts.
+    """
+    data = b"".join(texts)
+    size = np.array([len(t) for t in texts])
+    text = np.repeat(np.arange(len(size)), size)
+    order = np.array(suffix_array(list(data)))
+    order = order[order + WIDTH <= np.cumsum(size)[text[order]]]
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), WIDTH)
+    differs = [(windows[order[k + 1: k + 4097]] != windows[order[k: k + 4096][:len(order) - k - 1]]).any(axis=1)
+               for k in range(0, len(order), 4096)]
+    first = np.flatnonzero(np.append(True, np.concatenate(differs)))
+    doc = np.fromiter(texts.values(), dtype=np.int64)[text[order]]
+    earliest = np.zeros(len(data), dtype=np.int64)
+    earliest[order] = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(order))))
+    return earliest
 
 
 def _repeats_in_block(rows: list[tuple]) -> list[tuple]:
-    """Repeated stretches among ``(key, doc_id, text_key, start, bytes)`` rows, found in their suffix array."""
-    text = b"".join(r[4] for r in rows)
-    order = np.array(suffix_array(list(text)))
-    size = np.array([len(r[4]) for r in rows])
-    row = np.repeat(np.arange(len(rows)), size)
-    begin = np.cumsum(size) - size
-    order = order[order + WIDTH <= (begin + size)[row[order]]]
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), WIDTH)
-    differs = np.concatenate([(windows[order[k + 1: k + 4097]] != windows[order[k: k + 4096][:len(order) - k - 1]]).any(axis=1)
-                              for k in range(0, len(order), 4096)])
-    first = np.flatnonzero(np.append(True, differs))
-    doc = np.array([r[1] for r in rows], dtype=np.int64)[row[order]]
-    earliest = np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(order))))
-    hit = np.sort(order[doc > earliest])
-    runs = np.split(hit, np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1) if len(hit) else []
-    return [(rows[row[r[0]]][1], rows[row[r[0]]][2], int(rows[row[r[0]]][3] + r[0] - begin[row[r[0]]]), len(r)) for r in runs]
+    """Repeated stretches among ``(key, doc_id, text_key, start, bytes)`` rows."""
+    rows = _shared_parts(rows)
+    if not rows:
+        return []
+    texts: dict[bytes, int] = {}
+    for _, doc_id, _, _, text in rows:
+        texts[text] = min(doc_id, texts.get(text, doc_id))
+    earliest = _earliest_documents(texts)
+    begin = dict(zip(texts, np.cumsum([0, *map(len, texts)])))
+    out = []
+    for _, doc_id, text_key, start, text in rows:
+        if texts[text] < doc_id:
+            out.append((doc_id, text_key, start, len(text) - WIDTH + 1))
+            continue
+        at = begin[text]
+        hit = np.flatnonzero(earliest[at: at + len(text) - WIDTH + 1] < doc_id)
+        out += [(doc_id, text_key, start + int(run[0]), len(run))
+                for run in np.split(hit, np.flatnonzero(np.diff(hit) != 1) + 1) if len(run)]
+    return out
 
 
 def _repeats_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches of pieces sorted by key; a block ends only between two keys."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        rows = _with_shared_windows(rows)
-        columns = list(zip(*_repeats_in_block(rows))) if rows else []
-        columns = columns or [()] * 4
+        columns = list(zip(*_repeats_in_block(rows))) or [()] * 4
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                           names=["doc_id", "text_key", "start", "windows"])
