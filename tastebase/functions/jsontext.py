@@ -1,8 +1,10 @@
 """Checks on JSON held as text.
 
-``try_parse_json`` alone accepts trailing text after a complete document, so a
-document is checked by wrapping it in ``[...]``: the wrapper parses only when
-the text is exactly one complete JSON value (white space around it allowed).
+A parser accepts trailing text after a complete document, so a document is
+checked inside two lists, ``[text]`` and ``[text,0]``: they hold one and two
+elements only when the text is exactly one complete JSON value (white space
+around it allowed).  Documents of any length pass; the parser refuses a single
+string of more than 20 million characters.
 """
 
 from __future__ import annotations
@@ -12,15 +14,17 @@ from pyspark.sql import Column, functions as F
 from tastebase.functions.text import col_of
 
 
-def _wrapped(c) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit("]")))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _elements(c: Column, end: str) -> Column:
+    return F.size(F.from_json(F.concat(F.lit("["), c, F.lit(end)), "array<string>", _STRICT))
 
 
 def is_json_document(c) -> Column:
     """True when the text is one complete JSON document; NULL text gives false."""
-    wrapped = _wrapped(c)
-    one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.coalesce(wrapped.isNotNull() & one, F.lit(False))
+    c = col_of(c)
+    return F.coalesce((_elements(c, "]") == 1) & (_elements(c, ",0]") == 2), F.lit(False))
 
 
 def json_top_level(c) -> Column:

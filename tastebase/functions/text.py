@@ -7,6 +7,8 @@ code-point conversion and runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import html.entities
+import json
 import re
 
 import pandas as pd
@@ -18,12 +20,12 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202f\\u205f\\u3000]"
 )
 
-# Named and numeric HTML entities decoded in extracted text, as (entity, text).
-HTML_ENTITIES = (
-    ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"), ("&#62;", ">"), ("&nbsp;", " "),
-    ("&amp;", "&"), ("&#38;", "&"),
-)
+# A complete HTML entity: a name, a decimal or a hexadecimal code point.
+_ENTITY = "&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# Text of every named entity, the common ones first because a lookup scans in order.
+_ENTITY_NAMES = json.dumps(
+    {name: html.entities.html5[name + ";"] for name in ("amp", "quot", "apos", "lt", "gt", "nbsp")}
+    | {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")})
 
 
 def col_of(c) -> Column:
@@ -42,11 +44,25 @@ def collapse_ws(c) -> Column:
 
 
 def decode_entities(c) -> Column:
-    """Decode the common HTML entities; ``&amp;`` last so it is not applied twice."""
-    out = col_of(c)
-    for entity, text in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    return out
+    """Decode every HTML entity that ends in ``;`` once, so ``&amp;lt;`` gives ``&lt;``.
+
+    Unknown names stay as they are; a number that is no character gives U+FFFD.
+    """
+    c = col_of(c)
+    names = F.from_json(F.lit(_ENTITY_NAMES), "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        entity = F.regexp_extract(piece, f"^{_ENTITY}", 1)
+        number = (F.when(entity.rlike("^#[xX]"), F.conv(F.substring(entity, 3, 6), 16, 10))
+                  .when(entity.startswith("#"), F.substring(entity, 2, 7))).cast("long")
+        is_character = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        character = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        text = F.when(number.isNotNull(), character).otherwise(F.try_element_at(names, entity))
+        return F.when((entity == "") | text.isNull(), piece).otherwise(
+            F.concat(text, F.regexp_replace(piece, f"^{_ENTITY}", "")))
+
+    pieces = F.split(c, f"(?={_ENTITY})")
+    return F.when(c.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 def content_key(c) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.html import open_tag
 from tastebase.functions.jsontext import is_json_document, json_entry_count, json_top_level
+from tastebase.functions.markup import nested_inner
 from tastebase.functions.text import WHITESPACE_CLASS, html_to_text
 
 # (provider, kind) pairs whose bodies are JSON API responses.
@@ -95,9 +96,7 @@ def tripadvisor_manifest(body: Column) -> Column:
 
 def ubereats_json_ld(body: Column) -> Column:
     """The first script element directly inside the element with id main-content."""
-    pattern = ("(?s)<([A-Za-z][A-Za-z0-9]*)\\b[^>]*\\sid=\"main-content\"[^>]*>"
-               "(?:(?!</\\1>).)*?<script\\b[^>]*>(.*?)</script>")
-    return F.when(body.rlike(pattern), F.regexp_extract(body, pattern, 2))
+    return F.get(nested_inner(body, (".*", "\\sid=\"main-content\""), ("script", "")), 0)
 
 
 def ubereats_query_state(body: Column) -> Column:

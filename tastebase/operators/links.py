@@ -15,7 +15,7 @@ def _ubereats_store_links(captures: DataFrame) -> DataFrame:
     search = with_valid_json(captures_of(captures, ubereats.PROVIDER, "search"))
     items = F.from_json("body", ubereats.FEED_SCHEMA)["data"]["feedItems"]
     hrefs = F.transform(F.filter(items, lambda i: i["store"]["actionUrl"].isNotNull()),
-                        lambda i: i["store"]["actionUrl"])
+                        lambda i: decode_entities(i["store"]["actionUrl"]))
     return search.select("capture_id", "url", F.posexplode(hrefs).alias("pos", "href"),
                          F.lit("detail").alias("link_kind"))
 
@@ -28,7 +28,7 @@ def extract_links(captures: DataFrame) -> DataFrame:
     subs = yelp.submenu_links(captures).select("capture_id", "url", "pos", "href", F.lit("submenu").alias("link_kind"))
     links = trip.unionByName(goog).unionByName(uber).unionByName(subs)
     return links.select("capture_id", F.col("pos").cast("int").alias("pos"), "link_kind",
-                        decode_entities(absolute(F.col("url"), F.col("href"))).alias("url"))
+                        absolute(F.col("url"), F.col("href")).alias("url"))
 
 
 def distinct_links(links: DataFrame) -> DataFrame:

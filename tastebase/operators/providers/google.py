@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.html import (all_inner, all_tags, attr_is, attr_value, attr_values, class_has, first_inner,
                                       first_tag, element_text, open_tag)
+from tastebase.functions.markup import nested_inner
 from tastebase.functions.text import content_key, drop_label
 from tastebase.functions.week import with_week
 from tastebase.operators.providers import empty_strings, captures_of, ok_pages
@@ -131,6 +132,6 @@ def normalize_images(captures: DataFrame) -> DataFrame:
 def result_links(captures: DataFrame) -> DataFrame:
     """Links inside the result blocks of search pages, in document order."""
     pages = ok_pages(captures_of(captures, PROVIDER, "search"))
-    blocks = all_inner(F.col("body"), "div", "jsaction=\"mouseover:pane[^\"]*\"")
+    blocks = nested_inner("body", ("div", "jsaction=\"mouseover:pane"))
     hrefs = F.flatten(F.transform(blocks, lambda b: attr_values(all_tags(b, "a"), "href")))
     return pages.select("capture_id", "url", "start_place", F.posexplode(hrefs).alias("pos", "href"))

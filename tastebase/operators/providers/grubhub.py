@@ -22,9 +22,9 @@ SEARCH_SCHEMA = (
 )
 DETAIL_SCHEMA = (
     "restaurant_availability struct<available_hours array<struct<day_of_week string, time_ranges array<string>>>>, "
-    "restaurant struct<menu_category_list array<struct<name string, menu_item_list array<struct<"
-    "uuid string, id string, restaurant_id string, name string, description string, media_image " + _IMAGE + ">>>>>"
+    "restaurant struct<menu_category_list array<struct<name string, menu_item_list array<string>>>>"
 )
+ITEM_SCHEMA = "uuid string, id string, restaurant_id string, name string, description string, media_image " + _IMAGE
 
 # Grubhub day numbers: 1 is Monday ... 7 is Sunday.
 DAY_NUMBERS = {"1": "Monday", "2": "Tuesday", "3": "Wednesday", "4": "Thursday", "5": "Friday",
@@ -84,12 +84,15 @@ def menu(captures: DataFrame) -> DataFrame:
     """One menu row per item of every category of a restaurant detail response."""
     cats = details(captures).select("capture_id", F.posexplode("j.restaurant.menu_category_list").alias("category_pos", "c"))
     items = cats.select("capture_id", "category_pos", F.col("c.name").alias("category"),
-                        F.posexplode("c.menu_item_list").alias("item_pos", "i"))
+                        F.posexplode("c.menu_item_list").alias("item_pos", "item"))
+    items = items.withColumn("i", F.from_json("item", ITEM_SCHEMA))
+    # A uuid field that holds null still counts: such an item has no key, not its id.
+    has_uuid = F.array_contains(F.json_object_keys("item"), "uuid")
     i = F.col("i")
     return items.select(
         "capture_id", F.col("category_pos").cast("int").alias("category_pos"),
         F.col("item_pos").cast("int").alias("item_pos"),
-        F.coalesce(i["uuid"], i["id"]).alias("uuid"),
+        F.when(has_uuid, i["uuid"]).otherwise(i["id"]).alias("uuid"),
         i["restaurant_id"].alias("restaurant_uuid"),
         i["name"].alias("name"),
         F.coalesce(i["description"], F.lit("")).alias("description"),

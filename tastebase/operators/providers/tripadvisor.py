@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.clock import parse_hhmm, twelve_hour
-from tastebase.functions.html import all_tags, attr_values, first_tag
+from tastebase.functions.html import all_tags, attr_values, class_has, first_tag
 from tastebase.functions.jsontext import is_json_document
+from tastebase.functions.markup import nested_inner
 from tastebase.functions.text import decode_entities, drop_label, ustrip
 from tastebase.functions.week import with_week
 from tastebase.operators.captures import tripadvisor_manifest
@@ -164,11 +165,8 @@ def photo_urls(body: Column) -> Column:
 def result_links(captures: DataFrame) -> DataFrame:
     """Detail links of result lists, or region links when the page has any."""
     pages = ok_pages(captures_of(captures, PROVIDER, "search"))
-    body = F.col("body")
-    region_blocks = F.regexp_extract_all(body, F.lit(
-        "(?s)<(div|ul)\\b[^>]*class=\"[^\"]*(?:geo_entry|geoList)[^\"]*\"[^>]*>(.*?)</\\1>"), F.lit(2))
-    detail_blocks = F.regexp_extract_all(body, F.lit(
-        "(?s)<(div)\\b[^>]*(?:class|data-test)=\"[^\"]*_list_item[^\"]*\"[^>]*>(.*?)</\\1>"), F.lit(2))
+    region_blocks = nested_inner("body", ("div|ul", class_has("(?:geo_entry|geoList)")))
+    detail_blocks = nested_inner("body", ("div", "(?:class|data-test)=\"[^\"]*_list_item"))
     regions = F.flatten(F.transform(region_blocks, lambda b: attr_values(all_tags(b, "a"), "href")))
     detail = F.flatten(F.transform(detail_blocks, lambda b: attr_values(all_tags(b, "a"), "href")))
     links = F.when(F.size(regions) > 0, F.transform(regions, lambda h: F.struct(F.lit("region").alias("link_kind"),
