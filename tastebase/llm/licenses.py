@@ -1,32 +1,68 @@
 """License notices in documents, with spelling errors tolerated.
 
-Exact phrases give the base labels.  Short notices are searched with up to
-``ERRORS`` edits: a notice cut into ``ERRORS + 1`` pieces has at least one piece
-intact wherever it occurs (pigeonhole), so only the places where a piece is
-found are matched with bounded errors by the ``regex`` library.
+Exact phrases give the base labels.  Notices are searched with a number of
+edits that fits their length: a notice cut into one piece more than that has at
+least one piece intact wherever it occurs (pigeonhole), so only the places where
+a piece is found are matched with bounded errors by the ``regex`` library.  The
+short name of a license ("MIT") must stand exactly, since an edit makes it
+another word or another license; only the words around it may have errors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 import regex
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-ERRORS = 3
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
-NOTICES = {
-    "apache": b"licensed under the apache license version 2 0",
-    "bsd": b"redistribution and use in source and binary forms",
-    "cc": b"licensed under a creative commons attribution",
-    "mit": b"permission is hereby granted free of charge to any person",
-    "mpl": b"subject to the terms of the mozilla public license",
-    "proprietary": b"unauthorized copying of this file is strictly prohibited",
-    "public-domain": b"released into the public domain",
-    "spdx": b"spdx license identifier",
+
+
+@dataclass(frozen=True)
+class Notice:
+    """Words to search with up to ``errors`` edits; ``name`` is the part of them that must stand exactly."""
+
+    label: str
+    words: bytes
+    errors: int
+    name: bytes = b""
+
+
+NAMES = {
+    "agpl": ("agpl", "agplv3"),
+    "apache": ("apache", "apache 2 0"),
+    "bsd": ("bsd", "bsd 2 clause", "bsd 3 clause"),
+    "gpl": ("gpl", "gplv2", "gplv3"),
+    "lgpl": ("lgpl", "lgplv2", "lgplv3"),
+    "mit": ("mit",),
+    "mpl": ("mpl",),
 }
+# Wordings around a name, and the edits they may have.
+AROUND = {"{} license": 1, "license {}": 1, "under the {} license": 2, "license identifier {}": 2, "licensed under {}": 2,
+          "licensed under the {}": 2, "released under the {}": 2, "distributed under the {}": 2}
+NOTICES = (
+    Notice("apache", b"licensed under the apache license version 2 0", 3),
+    Notice("bsd", b"redistribution and use in source and binary forms", 3),
+    Notice("cc", b"licensed under a creative commons attribution", 3),
+    Notice("mit", b"permission is hereby granted free of charge to any person", 3),
+    Notice("mpl", b"subject to the terms of the mozilla public license", 3),
+    Notice("proprietary", b"unauthorized copying of this file is strictly prohibited", 3),
+    Notice("public-domain", b"released into the public domain", 3),
+    Notice("spdx", b"spdx license identifier", 3),
+    Notice("agpl", b"affero general public license", 2),
+    Notice("cc", b"creative commons attribution", 2),
+    Notice("cc-by", b"licensed under cc by", 2),
+    Notice("gpl", b"general public license", 2),
+    Notice("lgpl", b"lesser general public license", 2),
+    Notice("lgpl", b"library general public license", 2),
+    Notice("mpl", b"mozilla public license", 2),
+    Notice("reserved", b"all rights reserved", 2),
+    *(Notice(label, around.format(name).encode(), errors, name.encode())
+      for label, names in NAMES.items() for name in names for around, errors in AROUND.items()),
+)
 
 # Lower-cases A-Z and blanks every ASCII character but letters and digits.
 _PLAIN = bytes(c if c >= 128 or 48 <= c < 58 or 97 <= c < 123 else c + 32 if 65 <= c < 91 else 32 for c in range(256))
@@ -37,36 +73,61 @@ def plain_words(text: str) -> bytes:
     return b" " + b" ".join(text.encode("utf-8", "replace").translate(_PLAIN).split()) + b" "
 
 
-def _pieces(notice: bytes, count: int) -> list[tuple[int, bytes]]:
-    cuts = [len(notice) * i // count for i in range(count + 1)]
-    return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
+def _pieces(notice: Notice) -> list[tuple[int, bytes]]:
+    """Parts of the notice with their offsets, one of which stands intact wherever the notice occurs."""
+    if notice.name:
+        return [(notice.words.index(notice.name) - 1, b" " + notice.name + b" ")]
+    count = notice.errors + 1
+    cuts = [len(notice.words) * i // count for i in range(count + 1)]
+    return [(a, notice.words[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 class NoticeFinder:
-    """Finds notices in plain words; ``errors`` is the number of edits allowed."""
-
-    def __init__(self, notices: dict[str, bytes] = NOTICES, errors: int = ERRORS):
-        self.errors = errors
-        self.notices = [(label, len(notice), _pieces(notice, errors + 1),
-                         regex.compile(b"(?be)(?:" + regex.escape(notice) + b"){e<=%d}" % errors))
-                        for label, notice in notices.items()]
-
-    def find(self, plain: bytes) -> Iterator[tuple[str, int, int, int]]:
-        """(label, start byte, end byte, edits) of every notice, without overlaps of one label."""
-        for label, length, pieces, pattern in self.notices:
-            near = []
-            for offset, piece in pieces:
-                at = plain.find(piece)
-                while at >= 0:
-                    near.append((max(0, at - offset - self.errors), at - offset + length + self.errors))
-                    at = plain.find(piece, at + 1)
-            done = 0
-            for low, high in sorted(near):
-                if high > done and (m := pattern.search(plain, max(low, done), high)):
-                    yield label, m.start(), m.end(), sum(m.fuzzy_counts)
+    """Finds notices in plain words."""
+
+    def __init__(self, notices: tuple[Notice, ...] = NOTICES):
+        self.notices = [(n, _pieces(n), regex.compile(b"(?be)(?:" + regex.escape(n.words) + b"){e<=%d}" % n.errors))
+                        for n in notices]
+
+    def find(self, plain: bytes) -> list[tuple[str, int, int, int, float]]:
+        """(label, start byte, end byte, edits, share of unedited characters) of every notice, without overlaps of one label.
+
+        Of overlapping wordings the one with the fewest edits stays, then the longest.
+        """
+        places: dict[bytes, list[int]] = {}
+        found = [(edits, start - end, start, end, notice) for notice, pieces, pattern in self.notices
+                 for start, end, edits in self._matches(plain, notice, pieces, pattern, places)]
+        kept: list[tuple[str, int, int, int, float]] = []
+        for edits, _, start, end, notice in sorted(found, key=lambda x: x[:4]):
+            if all(label != notice.label or end <= a or b <= start for label, a, b, *_ in kept):
+                kept.append((notice.label, start, end, edits, 1 - edits / len(notice.words)))
+        return sorted(kept)
+
+    @staticmethod
+    def _matches(plain: bytes, notice: Notice, pieces: list[tuple[int, bytes]], pattern: regex.Pattern,
+                 places: dict[bytes, list[int]]) -> Iterator[tuple[int, int, int]]:
+        near = []
+        for offset, piece in pieces:
+            if piece not in places:
+                places[piece] = _places(plain, piece)
+            near += [(max(0, at - offset - notice.errors), at - offset + len(notice.words) + notice.errors)
+                     for at in places[piece]]
+        done = 0
+        for low, high in sorted(near):
+            if high > done and (m := pattern.search(plain, max(low, done), high)):
+                if b" " + notice.name + b" " in plain[max(m.start() - 1, 0):m.end() + 1] or not notice.name:
+                    yield m.start(), m.end(), sum(m.fuzzy_counts)
                     done = m.end()
 
 
+def _places(plain: bytes, piece: bytes) -> list[int]:
+    out, at = [], plain.find(piece)
+    while at >= 0:
+        out.append(at)
+        at = plain.find(piece, at + 1)
+    return out
+
+
 def scan(text: str, finder: NoticeFinder) -> tuple:
     """One document's result; see ``license_scan``."""
     plain = plain_words(text)
@@ -79,10 +140,10 @@ def scan(text: str, finder: NoticeFinder) -> tuple:
             base.add(label)
             at = plain.find(b" " + phrase + b" ", at + 1)
     words = [plain.count(b" ", 0, at) for at in (min(places), max(places))] if places else [None, None]
-    found = list(finder.find(plain))
+    found = finder.find(plain)
     spans = [{"label": label, "first_word": max(plain.count(b" ", 0, start + 1) - 1, 0),
-              "last_word": max(plain.count(b" ", 0, end) - 1, 0), "edits": edits} for label, start, end, edits in found]
-    near = max((1 - edits / len(NOTICES.get(label, b"x" * 40)) for label, _, _, edits in found), default=0.0)
+              "last_word": max(plain.count(b" ", 0, end) - 1, 0), "edits": edits} for label, start, end, edits, _ in found]
+    near = max((x[4] for x in found), default=0.0)
     return (n_words, len(places), *words, ",".join(sorted(base)), ",".join(sorted(base | {x[0] for x in found})),
             1.0 if base else near, spans)
 

@@ -90,6 +90,30 @@ def test_license_phrases_and_notices(spark, docs):
             assert r["labels"] == "mit" and [(s["first_word"], s["last_word"], s["edits"]) for s in r["spans"]] == [(0, 9, 1)]
 
 
+@pytest.mark.parametrize("label, exact, misspelt", [
+    ("mit", "Released under the MIT License.", "Released under the MIT Lisence."),
+    ("gpl", "under the GNU General Public License, version 3", "under the GNU General Public Licence"),
+    ("gpl", "Licensed under the GPL.", "Lisensed under the GPL."),
+    ("lgpl", "GNU Lesser General Public License", "GNU Leser General Public Licence"),
+    ("lgpl", "released under the LGPL", "relased under the LGPL"),
+    ("bsd", "BSD 3-Clause License", "the BSD Licence"),
+    ("reserved", "All rights reserved.", "All rights reservd."),
+    ("cc-by", "Licensed under CC BY-NC 4.0.", "Licenced under CC BY 4.0"),
+])
+def test_short_notices_with_and_without_errors(label, exact, misspelt):
+    # The misspelt forms are made up for this test.
+    finder = licenses.NoticeFinder()
+    for text in (exact, misspelt):
+        found = licenses.scan(f"Some words first. {text} And more", finder)
+        assert label in found[5].split(","), text
+
+
+def test_words_like_a_license_name_are_no_notice():
+    finder = licenses.NoticeFinder()
+    for text in ("grants it license to sell", "Er kam mit Linse und Kamera", "the openbsd licensee", "released under the mpx label"):
+        assert licenses.scan(text, finder)[5] == "", text
+
+
 def test_benchmark_hits(spark, docs, small):
     items = [(1, LINE), (2, "word"), (3, None), (4, ""), (10, LINE + " extra words here"), (None, "ÉTÉ")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
