@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebase.llm import decontamination, language, licenses, near_duplicates, personal_data, quality, repeated_text, tokens, toxicity, warc
+from tastebase.llm import byte_pairs, decontamination, language, licenses, near_duplicates, personal_data, quality, repeated_text, tokens, toxicity, warc
 from tastebase.llm.base import id_remainder, read_table, saved
 from tastebase.session import scratch_dir
 
@@ -71,6 +71,20 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, model_file: str | N
     return both.select("doc_id", F.size("found.ids").alias("n_ids"), "found.ids", same.alias("round_trip"))
 
 
+def encode_bytes(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Byte-level tokens of every document, as a count and digests of the ids and of the decoded bytes.
+
+    ``rank_file`` defaults to the English byte-level vocabulary in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    words = byte_pairs.load_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents")
+    both = docs.select("doc_id", byte_pairs.encode_and_decode_with(words)("text").alias("found"))
+    ids = F.array_join(F.col("found.ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                       F.sha2("found.bytes", 256).alias("decoded_sha256"))
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
