@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tastebase.session import cut_lineage
 
 
-def ordered_index(df: DataFrame, order_col: str, group_cols: tuple[str, ...] = (), name: str = "idx") -> DataFrame:
-    """Add ``name``: 1-based position of each row within its group, by ``order_col``."""
+def ordered_index(df: DataFrame, order_col: str, group_cols: tuple[str, ...] = (), name: str = "idx",
+                  size_name: str | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row within its group, by ``order_col``.
+
+    ``size_name`` adds the number of rows of the group as well.
+    """
     laid_out = cut_lineage(df.sort(*group_cols, order_col)
                            .withColumn("_pid", F.spark_partition_id())
                            .withColumn("_mono", F.monotonically_increasing_id()))
@@ -23,7 +27,11 @@ def ordered_index(df: DataFrame, order_col: str, group_cols: tuple[str, ...] = (
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = laid_out.join(offsets.select(*group_cols, "_pid", "_offset", "_first"), [*group_cols, "_pid"])
+    sizes = []
+    if size_name:
+        offsets = offsets.withColumn(size_name, F.sum("_n").over(Window.partitionBy(*group_cols)))
+        sizes = [size_name]
+    joined = laid_out.join(offsets.select(*group_cols, "_pid", "_offset", "_first", *sizes), [*group_cols, "_pid"])
     return joined.withColumn(name, F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1) \
         .drop("_pid", "_mono", "_offset", "_first")
 
