@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebase.llm import byte_pairs, decontamination, language, licenses, near_duplicates, personal_data, quality, repeated_text, tokens, toxicity, warc
+from tastebase.llm import byte_pairs, decontamination, language, licenses, merkle, near_duplicates, personal_data, quality, repeated_text, tokens, toxicity, warc
 from tastebase.llm.base import id_remainder, read_table, saved
 from tastebase.session import scratch_dir
 
@@ -85,6 +85,24 @@ def encode_bytes(spark: SparkSession, tables_dir: str, rank_file: str | None = N
                        F.sha2("found.bytes", 256).alias("decoded_sha256"))
 
 
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against the root after a seventh of the documents was tampered with.
+
+    Tampering adds 1 to ``n_chars``; each tampered document is judged as if it were the only one.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.when(id_remainder(F.col("doc_id"), 7) == 0, leaf(F.col("n_chars") + 1))
+    found = merkle.manifest(docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"),
+                                        leaf(F.col("n_chars")).alias("digest"), tampered.alias("changed")))
+    return found.select(F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
+                        F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
+                        F.col("version").alias("folded_root"), (F.col("version") == F.col("root")).alias("verified"))
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
