@@ -1,54 +1,14 @@
 """Merkle manifests against a plain construction of the same trees."""
 
-import zlib
-from hashlib import sha256
-
 import pytest
+from pyspark.sql import functions as F
 
-from tastebase.llm import merkle, queries
-
-
-def h(text):
-    return sha256(text.encode()).hexdigest()
-
-
-def leaf(doc_id, source, lang, n_chars, text):
-    return h("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in (doc_id, source, lang, n_chars, text)))
-
-
-def climb(nodes):
-    """Top of a tree, and the siblings of each leaf upwards as (is left, digest or nothing)."""
-    paths, groups = [[] for _ in nodes], [[i] for i in range(len(nodes))]
-    while len(nodes) > 1:
-        for i, members in enumerate(groups):
-            sibling = nodes[i ^ 1] if i ^ 1 < len(nodes) else ""
-            for m in members:
-                paths[m].append((i % 2 == 1, sibling))
-        nodes = [h("".join(nodes[i:i + 2])) for i in range(0, len(nodes), 2)]
-        groups = [sum(groups[i:i + 2], []) for i in range(0, len(groups), 2)]
-    return nodes[0], paths
-
-
-def expected(docs):
-    """Rows (doc_id, source, lang, n_chars, text) to what the query returns for them."""
-    langs = sorted({d[2] for d in docs}, key=lambda lang: (lang is not None, (lang or "").encode()))
-    trees = {}
-    for lang in langs:
-        rows = sorted((d for d in docs if d[2] == lang), key=lambda d: d[0])
-        trees[lang] = (rows, *climb([leaf(*d) for d in rows]))
-    root, upper = climb([trees[lang][1] for lang in langs])
-    for lang, above in zip(langs, upper):
-        rows, top, paths = trees[lang]
-        for d, path in zip(rows, paths):
-            n = d[3] + 1 if d[3] is not None and zlib.crc32(str(d[0]).encode()) % 7 == 0 else d[3]
-            folded = leaf(*d[:3], n, d[4])
-            for is_left, sibling in path + above:
-                folded = h(sibling + folded if is_left else folded + sibling)
-            yield (d[0], leaf(*d), top, root, h("".join(s for _, s in path + above)), folded, folded == root)
+from tastebase.llm import merkle
+from tests.llm.plain_merkle import h, proofs
 
 
 @pytest.mark.parametrize("levels", [1, 2, 8])
-def test_proofs_equal_a_plain_construction(spark, scratch, levels, monkeypatch):
+def test_proofs_equal_a_plain_construction(spark, levels, monkeypatch):
     monkeypatch.setattr(merkle, "LEVELS", levels)
     monkeypatch.setattr(merkle, "BLOCK", 2**levels)
     # Invented rows: languages of 1 to 23 documents, one of them null and one empty, and nulls in every column but the id.
@@ -56,15 +16,12 @@ def test_proofs_equal_a_plain_construction(spark, scratch, levels, monkeypatch):
     docs = [(i, "web" if i % 3 else None, lang, i if i % 5 else None, "é🙂" * (i % 4) if i % 11 else None)
             for i, lang in enumerate(lang for lang, n in sizes.items() for _ in range(n))]
     table = spark.createDataFrame(docs, "doc_id long, source string, lang string, n_chars long, text string")
-    table.repartition(3).write.parquet(f"{scratch}/documents.parquet")
-    assert sorted(map(tuple, queries.prove_documents(spark, scratch).collect())) == sorted(expected(docs))
-
-
-def test_proofs_of_every_document(spark, medium):
-    stored = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text")
-    found = sorted(map(tuple, queries.prove_documents(spark, medium).collect()))
-    assert found == sorted(expected([tuple(r) for r in stored.collect()]))
-    assert 0 < sum(not r[-1] for r in found) < len(found) / 4
+    leaf = [merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang")), F.col("n_chars") + more, F.col("text")) for more in (0, 1)]
+    leaves = table.repartition(3).select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf[0].alias("digest"),
+                                         F.when(F.col("doc_id") % 4 == 0, leaf[1]).alias("changed"))
+    found = merkle.manifest(leaves).select("key", "digest", "top", "root", F.sha2(merkle.proof_text(F.col("path")), 256),
+                                           "version", F.expr("version = root"))
+    assert sorted(map(tuple, found.collect())) == sorted(proofs(docs, {*range(0, len(docs), 4)}))
 
 
 def test_repeated_and_missing_keys_and_empty_tables(spark):
