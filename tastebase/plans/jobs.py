@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tastebase.operators import (captures, catalog, dedup, feed, hours, ids, links, listings, photos, seeds, store,
-                                 text_jobs)
+                                 text_jobs, venues)
 from tastebase.operators.ids import max_id
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
 from tastebase.plans import catalog_build
@@ -126,6 +126,11 @@ def consolidate_catalog(spark, tables_dir, out_dir: str | None = None):
                          "scraping_date")
 
 
+def resolve_venues(spark, tables_dir):
+    """The real venue of every stored listing, found by provider key, address numbers and similar names."""
+    return venues.resolve_venues(_t(spark, tables_dir, "restaurants"))
+
+
 # ---------------------------------------------------------------- stored catalog
 
 def latest_listing(spark, tables_dir):
