@@ -12,7 +12,10 @@ uuid) and one range sort for ids; extraction itself is narrow.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -22,6 +25,8 @@ from tastebase.operators.ids import assign_ids, max_id
 from tastebase.operators.listings import attach_details
 from tastebase.operators.photos import collect_photos
 from tastebase.operators.providers import empty_strings, google, grubhub, tripadvisor, ubereats, yelp
+from tastebase.session import cut_lineage
+from tastebase.sources.snapshots import write_snapshot
 from tastebase.sources.tables import path_exists
 
 PROVIDERS = (google.PROVIDER, grubhub.PROVIDER, tripadvisor.PROVIDER, ubereats.PROVIDER, yelp.PROVIDER)
@@ -124,6 +129,7 @@ class Load:
     rating: DataFrame
     menu_items: DataFrame
     rejects: DataFrame
+    arrivals: DataFrame      # (capture_id, pos) of the listings; pos is null for captures whose menu rows were stored
 
 
 def load_rows(listings: DataFrame, menu: DataFrame | None, geocodes: DataFrame, stored: DataFrame | None,
@@ -141,22 +147,26 @@ def load_rows(listings: DataFrame, menu: DataFrame | None, geocodes: DataFrame,
         .withColumn("id", F.col("restaurant_id") - F.lit(start) + F.lit(rating_floor))
     rating = rating.select(
         "id", "uuid", "provider", "rating", "restaurant_id", "restaurant_uuid", "latitude", "longitude", "created_at")
+    arrivals = numbered.select("_arrival.capture_id", "_arrival.pos")
     if menu is None:
         empty = listings.sparkSession.createDataFrame([], "id long, uuid string, restaurant_uuid string, name string, "
                                                           "description string, images array<string>, "
                                                           "scraping_date date, rating double, restaurant_id long")
-        return Load(restaurants, rating, empty, empty.select(*MENU_COLUMNS))
+        return Load(restaurants, rating, empty, empty.select(*MENU_COLUMNS), arrivals)
     known = restaurants.select("uuid", "id")
     if stored is not None:
         known = known.unionByName(stored.select("uuid", "id"))
     parents = dedup_first(known)
-    linked = menu.join(parents, menu["restaurant_uuid"] == parents["_puuid"], "left")
+    # Saved once: the rejects and the numbering below both read it, and menus are costly to extract.
+    linked = cut_lineage(menu.join(parents, menu["restaurant_uuid"] == parents["_puuid"], "left"))
     rejects = linked.filter(F.col("_parent_id").isNull()).select(*MENU_COLUMNS)
     attached = linked.filter(F.col("_parent_id").isNotNull())
-    menu_rows = assign_ids(attached, "_arrival", menu_floor).select(
+    attached = assign_ids(attached, "_arrival", menu_floor)
+    menu_rows = attached.select(
         "id", "uuid", "restaurant_uuid", "name", "description", "images", "scraping_date",
         F.lit(None).cast("double").alias("rating"), F.col("_parent_id").alias("restaurant_id"))
-    return Load(restaurants, rating, menu_rows, rejects)
+    stored_menus = attached.select("_arrival.capture_id", F.lit(None).cast("long").alias("pos")).distinct()
+    return Load(restaurants, rating, menu_rows, rejects, arrivals.unionByName(stored_menus))
 
 
 def dedup_first(known: DataFrame) -> DataFrame:
@@ -169,10 +179,11 @@ def write_load(load: Load, out_dir: str, load_name: str) -> None:
 
     Each load owns the partition ``load=<name>`` of every table and overwrites
     it, so rerunning a load after a failure replaces its rows instead of
-    adding them twice; the tables read as the union of all loads.
+    adding them twice; the tables read as the union of all loads.  The
+    arrivals come last: a load without them did not finish.
     """
-    for table, df in (("restaurants", load.restaurants), ("rating", load.rating),
-                      ("menu_items", load.menu_items), ("menu_rejects", load.rejects)):
+    for table, df in (("restaurants", load.restaurants), ("rating", load.rating), ("menu_items", load.menu_items),
+                      ("menu_rejects", load.rejects), ("arrivals", load.arrivals)):
         df.write.mode("overwrite").parquet(f"{out_dir}/{table}/load={load_name}")
 
 
@@ -183,18 +194,32 @@ def other_loads(spark: SparkSession, path: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path).filter(F.col("load") != name)
 
 
+def unfinished_load(spark: SparkSession, out_dir: str, provider: str) -> str | None:
+    """A load of the provider that stopped half-way."""
+    if not path_exists(spark, f"{out_dir}/restaurants"):
+        return None
+    loads = spark.read.parquet(f"{out_dir}/restaurants").select("load").distinct()
+    if path_exists(spark, f"{out_dir}/arrivals"):
+        loads = loads.join(spark.read.parquet(f"{out_dir}/arrivals").select("load").distinct(), "load", "left_anti")
+    return loads.where(F.startswith("load", F.lit(f"{provider}-"))).agg(F.min("load")).first()[0]
+
+
 def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame | None, provider: str,
                   out_dir: str, run_ts: str, rating_floor: int = 0, menu_floor: int = 0) -> DataFrame:
     """One provider's crawl as a batch appended to the store; returns the new listings.
 
-    A crawl is known by its provider and first and last capture.  Ids continue
-    after all other loads in the store, so loads never share ids, and
-    repeating a load replaces its own rows only.
+    A crawl is known by its provider and first and last capture.  ``captures``
+    may hold earlier crawls too: what other loads have stored is left out, so
+    each listing and menu page is stored once, while a listing held back until
+    its detail page came is added now.  Ids continue after all other loads.
+    Repeating a load, or going on after one that stopped half-way, replaces its own
+    rows only.
     """
     spark = captures.sparkSession
     first, last = captures.filter(F.col("provider") == provider).agg(F.min("capture_id"), F.max("capture_id")).first()
-    name = f"{provider}-{first}-{last}"
-    others = {table: other_loads(spark, f"{out_dir}/{table}", name) for table in ("restaurants", "rating", "menu_items")}
+    name = unfinished_load(spark, out_dir, provider) or f"{provider}-{first}-{last}"
+    others = {table: other_loads(spark, f"{out_dir}/{table}", name)
+              for table in ("restaurants", "rating", "menu_items", "arrivals")}
     if others["restaurants"] is not None:
         earlier = others["restaurants"].select("id", "uuid")
         stored = earlier if stored is None else stored.select("id", "uuid").unionByName(earlier)
@@ -204,6 +229,12 @@ def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame |
     try:
         listings = provider_listings(captures, provider, entries)
         menu = provider_menu(captures, provider, listings, entries)
+        if others["arrivals"] is not None:
+            known = others["arrivals"].where(F.startswith("load", F.lit(f"{provider}-")))
+            listings = listings.join(known.where("pos is not null").select("capture_id", "pos"), ["capture_id", "pos"], "left_anti")
+            if menu is not None:
+                pages = known.where("pos is null").select(F.col("capture_id").alias("_page"))
+                menu = menu.join(pages, F.col("_arrival.capture_id") == F.col("_page"), "left_anti")
         load = load_rows(listings, menu, geocodes, stored, run_ts, rating_floor=rating_floor, menu_floor=menu_floor)
         write_load(load, out_dir, name)
     finally:
@@ -212,33 +243,61 @@ def load_provider(captures: DataFrame, geocodes: DataFrame, stored: DataFrame |
     return spark.read.parquet(f"{out_dir}/restaurants/load={name}")
 
 
-def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts: str) -> dedup.Consolidation:
-    """All providers loaded as one batch into an empty store, then consolidated."""
-    listings = None
-    menus = None
-    parsed = []
-    for provider in PROVIDERS:
-        entries = parsed_pages(captures, provider)
-        if entries is not None:
-            parsed.append(entries)
-        lst = provider_listings(captures, provider, entries)
-        listings = lst if listings is None else listings.unionByName(lst)
-        menu = provider_menu(captures, provider, lst, entries)
-        if menu is not None:
-            menus = menu if menus is None else menus.unionByName(menu)
+@contextmanager
+def all_providers(captures: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Listing and menu rows of every provider; pages parsed once for several extractors are kept until the block ends."""
+    listings, menus, parsed = [], [], []
     try:
-        load = load_rows(listings, menus, geocodes, None, run_ts)
-        write_load(load, f"{out_dir}/loaded", "all")
+        for provider in PROVIDERS:
+            entries = parsed_pages(captures, provider)
+            if entries is not None:
+                parsed.append(entries)
+            listings.append(provider_listings(captures, provider, entries))
+            menu = provider_menu(captures, provider, listings[-1], entries)
+            if menu is not None:
+                menus.append(menu)
+        yield reduce(DataFrame.unionByName, listings), reduce(DataFrame.unionByName, menus)
     finally:
         for entries in parsed:
             entries.unpersist()
-    spark = captures.sparkSession
-    stored = spark.read.parquet(f"{out_dir}/loaded/restaurants")
-    result = dedup.consolidate(stored)
-    result.restaurants.write.mode("overwrite").parquet(f"{out_dir}/catalog/restaurants")
-    menu_items = dedup.dedup_menu(dedup.repoint_menu(spark.read.parquet(f"{out_dir}/loaded/menu_items"), result.id_map))
-    menu_items.write.mode("overwrite").parquet(f"{out_dir}/catalog/menu_items")
-    dedup.propagate_merged_uuid(spark.read.parquet(f"{out_dir}/loaded/rating"), result.id_map) \
-        .write.mode("overwrite").parquet(f"{out_dir}/catalog/rating")
-    dedup.cluster_size_report(result).write.mode("overwrite").parquet(f"{out_dir}/catalog/cluster_sizes")
-    return result
+
+
+def consolidated_tables(restaurants: DataFrame, menu_items: DataFrame, rating: DataFrame) -> dict[str, DataFrame]:
+    """The catalog after both merge passes: its three tables, group sizes, and the id map of each pass."""
+    result = dedup.consolidate(restaurants)
+    return {
+        "restaurants": result.restaurants,
+        "menu_items": dedup.dedup_menu(dedup.repoint_menu(menu_items, result.id_map)),
+        "rating": dedup.propagate_merged_uuid(rating, result.id_map),
+        "cluster_sizes": dedup.cluster_size_report(result),
+        "merged_by_coordinates": result.first.id_map,
+        "merged_by_name_address": result.second.id_map,
+    }
+
+
+def build_catalog(captures: DataFrame, geocodes: DataFrame, out_dir: str, run_ts: str) -> None:
+    """All providers loaded as one batch into an empty store, then consolidated."""
+    with all_providers(captures) as (listings, menus):
+        write_load(load_rows(listings, menus, geocodes, None, run_ts), f"{out_dir}/loaded", "all")
+    loaded = (captures.sparkSession.read.parquet(f"{out_dir}/loaded/{table}") for table in ("restaurants", "menu_items", "rating"))
+    for table, df in consolidated_tables(*loaded).items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/catalog/{table}")
+
+
+def refresh_catalog(restaurants: DataFrame, menu_items: DataFrame, rating: DataFrame, captures: DataFrame,
+                    geocodes: DataFrame, store: str, run_ts: str) -> str:
+    """Add a crawl of all providers to a stored catalog and merge old and new listings together.
+
+    New listings get ids after the stored ones in order of capture, position
+    and provider key; every one counts, repeated captures too, and none replaces
+    a stored row.  Menu rows go to the first listing with their key, old or
+    new; those without one are kept in ``menu_rejects``.  All tables are
+    published as one new snapshot of ``store``, whose folder is returned.
+    """
+    arrival = F.struct(F.col("capture_id").cast("long").alias("capture_id"), F.col("pos").cast("long").alias("pos"), "uuid")
+    with all_providers(captures) as (listings, menus):
+        load = load_rows(listings.withColumn("_arrival", arrival), menus, geocodes, restaurants, run_ts,
+                         rating_floor=max_id(rating), menu_floor=max_id(menu_items))
+        tables = consolidated_tables(*(old.unionByName(new, allowMissingColumns=True) for old, new in (
+            (restaurants, load.restaurants), (menu_items, load.menu_items), (rating, load.rating))))
+        return write_snapshot(captures.sparkSession, store, {**tables, "menu_rejects": load.rejects})

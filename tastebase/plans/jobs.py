@@ -109,23 +109,32 @@ def dedup_menu(spark, tables_dir):
 def consolidate_catalog(spark, tables_dir, out_dir: str | None = None):
     """Merge duplicates in two passes, repoint menus and ratings, dedup menus, store all.
 
-    Writes ``restaurants``, ``menu_items``, ``rating`` and ``cluster_sizes``
-    below ``out_dir`` and returns the stored restaurants.
+    Writes ``restaurants``, ``menu_items``, ``rating``, ``cluster_sizes`` and the
+    id map of each pass below ``out_dir`` and returns the stored restaurants.
     """
     out_dir = out_dir or scratch_dir(spark, "consolidate_catalog")
-    restaurants = _t(spark, tables_dir, "restaurants")
-    result = dedup.consolidate(restaurants)
-    result.restaurants.write.mode("overwrite").parquet(f"{out_dir}/restaurants")
-    menu = dedup.dedup_menu(dedup.repoint_menu(_t(spark, tables_dir, "menu_items"), result.id_map))
-    menu.write.mode("overwrite").parquet(f"{out_dir}/menu_items")
-    dedup.propagate_merged_uuid(_t(spark, tables_dir, "rating"), result.id_map) \
-        .write.mode("overwrite").parquet(f"{out_dir}/rating")
-    dedup.cluster_size_report(result).write.mode("overwrite").parquet(f"{out_dir}/cluster_sizes")
+    tables = (_t(spark, tables_dir, name) for name in ("restaurants", "menu_items", "rating"))
+    for name, table in catalog_build.consolidated_tables(*tables).items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     stored = spark.read.parquet(f"{out_dir}/restaurants")
     return stored.select("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude",
                          "scraping_date")
 
 
+def refresh_catalog(spark, tables_dir, out_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS):
+    """The stored catalog with the crawl of all providers added, old and new listings merged together.
+
+    All tables are written as one new snapshot below ``out_dir``; ``is_new``
+    marks listings that were not stored before.
+    """
+    catalog_tables = [_t(spark, tables_dir, name) for name in ("restaurants", "menu_items", "rating", "captures", "geocodes")]
+    last = max_id(catalog_tables[0])
+    folder = catalog_build.refresh_catalog(*catalog_tables, out_dir or scratch_dir(spark, "refresh_catalog"), run_ts)
+    return spark.read.parquet(f"{folder}/restaurants").select(
+        "id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude", "scraping_date",
+        (F.col("id") > last).alias("is_new"))
+
+
 def resolve_venues(spark, tables_dir):
     """The real venue of every stored listing, found by provider key, address numbers and similar names."""
     return venues.resolve_venues(_t(spark, tables_dir, "restaurants"))

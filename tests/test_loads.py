@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastebase.plans import jobs
+from tastebase.plans import catalog_build, jobs
 
 
 @pytest.mark.parametrize("provider", ["google", "grubhub", "tripadvisor", "ubereats", "yelp"])
@@ -55,3 +55,33 @@ def test_rerun_of_a_load_replaces_its_rows(spark, small, scratch):
     assert first == again
     assert spark.read.parquet(f"{scratch}/restaurants").count() == len(first)
     assert spark.read.parquet(f"{scratch}/rating").count() == len(first)
+
+
+@pytest.mark.parametrize("provider", ["google_restaurant", "ubereats"])
+def test_a_longer_crawl_adds_only_what_is_new(spark, small, scratch, provider):
+    captures, geocodes = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("captures", "geocodes"))
+    ids = sorted(r[0] for r in captures.where(F.col("provider") == provider).select("capture_id").collect())
+    early = captures.where(F.col("capture_id") <= ids[len(ids) // 2])
+
+    def stored(folder, table):
+        # Details may come from another page of the longer crawl; which listings and dishes are stored may not differ.
+        key = "restaurant_uuid" if table == "menu_items" else "uuid"
+        return sorted(map(repr, spark.read.parquet(f"{folder}/{table}").select(key, "uuid").collect()))
+
+    for crawl in (early, captures, captures):
+        catalog_build.load_provider(crawl, geocodes, None, provider, f"{scratch}/steps", "2026-09-01 00:00:00")
+    catalog_build.load_provider(captures, geocodes, None, provider, f"{scratch}/once", "2026-09-01 00:00:00")
+    for table in ("restaurants", "rating", "menu_items"):
+        assert stored(f"{scratch}/steps", table) == stored(f"{scratch}/once", table)
+        both = spark.read.parquet(f"{scratch}/steps/{table}")
+        assert both.select("id").distinct().count() == both.count()
+
+
+def test_a_load_that_stopped_is_finished_by_the_next(spark, small, scratch):
+    captures, geocodes = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("captures", "geocodes"))
+    ids = sorted(r[0] for r in captures.where("provider = 'google_restaurant' and kind = 'detail'").select("capture_id").collect())
+    early = captures.where(F.col("capture_id") <= ids[len(ids) // 2])
+    half = catalog_build.load_provider(early, geocodes, None, "google_restaurant", f"{scratch}/other", "2026-09-01 00:00:00")
+    half.write.parquet(f"{scratch}/store/restaurants/load=google_restaurant-1-9")
+    found = catalog_build.load_provider(captures, geocodes, None, "google_restaurant", f"{scratch}/store", "2026-09-01 00:00:00")
+    assert spark.read.parquet(f"{scratch}/store/restaurants").count() == found.count() > half.count()
