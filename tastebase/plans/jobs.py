@@ -546,3 +546,10 @@ def incremental_ingest(spark, tables_dir, out_dir: str | None = None):
     out_dir = out_dir or scratch_dir(spark, "incremental_ingest")
     return ingest.incremental_ingest(spark, table_path(tables_dir, "item_feed"), _t(spark, tables_dir, "geocodes"),
                                      _t(spark, tables_dir, "restaurants"), out_dir)
+
+
+def ingest_menu_stream(spark, tables_dir, out_dir: str | None = None):
+    """The item feed loaded as a stream into the store; returns the stored menu rows, each under its listing."""
+    out_dir = out_dir or scratch_dir(spark, "ingest_menu_stream")
+    incremental_ingest(spark, tables_dir, out_dir)
+    return ingest.stored_menu_rows(spark, out_dir)

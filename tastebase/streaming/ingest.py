@@ -4,9 +4,9 @@ Both loads read a Parquet table as a file stream and handle each micro-batch
 in ``foreachBatch``.  Every micro-batch writes to its own ``batch_id=<n>``
 folder with overwrite, so a batch replayed after a failure replaces its own
 output instead of adding rows twice; progress lives in the query checkpoint.
-State that later batches need (stored listings, seen feed ids, unresolved
-menu rows) is read back from the folders of earlier batches only, which
-keeps a replayed batch's result identical to its first run.
+State that later batches need (stored listings, seen feed ids, waiting menu
+rows) is read back from the folders of earlier batches only, which keeps a
+replayed batch's result identical to its first run.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tastebase.functions.text import ustrip
 from tastebase.operators import catalog, feed
 from tastebase.operators.captures import scan_json_captures
-from tastebase.operators.ids import assign_ids
+from tastebase.operators.ids import assign_ids, max_id
 from tastebase.operators.listings import CORE_COLUMNS
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
-from tastebase.sources.tables import read_stream
+from tastebase.session import cut_lineage
+from tastebase.sources.tables import path_exists, read_stream
 
 # Listing fields every stored feed listing has; other sanitised keys become extra string columns.
 FEED_LISTING_FIELDS = ("provider", "uuid", "name", "address", "description", "url", "rating", "scraping_date",
                        "latitude", "longitude", "types", "images", "open_closed_time")
+FEED_MENU_FIELDS = ("uuid", "restaurant_uuid", "name", "description", "images", "scraping_date")
+# Columns that the store adds itself.
+STORE_COLUMNS = ("feed_id", "id", "location", "restaurant_id", "batch_id", "load", "extras", "listing_key")
 
 
 def _batch_path(out_dir: str, table: str, batch_id: int) -> str:
@@ -37,13 +41,10 @@ def _write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None
 def _earlier(spark: SparkSession, out_dir: str, table: str, batch_id: int, schema: str) -> DataFrame:
     """Rows that batches before ``batch_id`` wrote to ``table`` (empty when none)."""
     path = f"{out_dir}/{table}"
-    try:
-        df = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception:
+    # The first batch of a table may have been replayed: then its own folder is all there is.
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    if "batch_id" not in df.columns:
-        return spark.createDataFrame([], schema)
-    return df.filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -117,67 +118,102 @@ def _hours(m: Column) -> Column:
                                                               F.array(F.try_variant_get(d, "$", "string"))))
 
 
+def _extras(m: Column, known: tuple[str, ...]) -> Column:
+    """Other members as conformed text.  A name that the store uses itself gets ``extra_`` before it."""
+    others = F.map_filter(m, lambda k, _v: ~k.isin("SHEET", *known))
+    texts = F.transform_values(others, lambda _k, v: _conform_text(F.try_variant_get(v, "$", "string")))
+    return F.transform_keys(texts, lambda k, _v: F.when(k.isin(*STORE_COLUMNS), F.concat(F.lit("extra_"), k)).otherwise(k))
+
+
+def _date(m: Column) -> Column:
+    return F.try_to_date(F.try_variant_get(m["scraping_date"], "$", "string"))
+
+
+def _texts(m: Column, key: str) -> Column:
+    return F.coalesce(F.try_variant_get(m[key], "$", "array<string>"), F.array().cast("array<string>"))
+
+
 def feed_listing_rows(records: DataFrame) -> DataFrame:
     """Listing records as stored columns; extra keys stay in ``extras`` as conformed text."""
     m = _record_map(F.col("v"))
-    known = set(FEED_LISTING_FIELDS) | {"SHEET"}
-    extras = F.map_filter(F.transform_values(m, lambda _k, val: _conform_text(F.try_variant_get(val, "$", "string"))),
-                          lambda k, _val: ~k.isin(*known))
     return records.select(
         "feed_id", "emitted_at",
         _text(m, "provider").alias("provider"), _text(m, "uuid").alias("uuid"), _text(m, "name").alias("name"),
         _text(m, "address").alias("address"), _text(m, "description").alias("description"),
-        _text(m, "url").alias("url"), _number(m, "rating").alias("rating"),
-        F.try_to_date(F.try_variant_get(m["scraping_date"], "$", "string")).alias("scraping_date"),
-        F.coalesce(F.try_variant_get(m["types"], "$", "array<string>"), F.array().cast("array<string>")).alias("types"),
-        F.coalesce(F.try_variant_get(m["images"], "$", "array<string>"), F.array().cast("array<string>"))
-        .alias("images"),
+        _text(m, "url").alias("url"), _number(m, "rating").alias("rating"), _date(m).alias("scraping_date"),
+        _texts(m, "types").alias("types"), _texts(m, "images").alias("images"),
         F.coalesce(_hours(m), F.create_map().cast("map<string,array<string>>")).alias("open_closed_time"),
-        extras.alias("extras"))
+        _extras(m, FEED_LISTING_FIELDS).alias("extras"))
+
+
+def feed_menu_rows(records: DataFrame) -> DataFrame:
+    """Menu records as stored columns, with the ``listing_key`` they name, as written, and ``extras``."""
+    m = _record_map(F.col("v"))
+    return records.select(
+        "feed_id", F.try_variant_get(m["restaurant_uuid"], "$", "string").alias("listing_key"),
+        *(_text(m, key).alias(key) for key in ("uuid", "restaurant_uuid", "name", "description")),
+        _texts(m, "images").alias("images"), _date(m).alias("scraping_date"), _extras(m, FEED_MENU_FIELDS).alias("extras"))
 
 
-LISTING_SCHEMA = ("feed_id long, id long, provider string, uuid string, name string, address string, "
-                  "description string, url string, rating double, scraping_date date, latitude double, "
-                  "longitude double, batch_id int")
-MENU_SCHEMA = "feed_id long, id long, restaurant_id long, batch_id int"
-REJECT_SCHEMA = "feed_id long, restaurant_uuid string, batch_id int"
-SOURCE_SCHEMA = "feed_id long, restaurant_uuid string, v string, batch_id int"
+def _with_extra_columns(rows: DataFrame) -> DataFrame:
+    """``extras`` as one nullable column per key; there are as many as different keys, not rows."""
+    keys = sorted(r.k for r in rows.select(F.explode(F.map_keys("extras")).alias("k")).distinct().collect())
+    return rows.select("*", *[F.col("extras")[k].alias(k) for k in keys]).drop("extras")
+
+
+LISTING_KEYS_SCHEMA = "uuid string, id long, batch_id int"
+WAITING_SCHEMA = ("feed_id long, listing_key string, uuid string, restaurant_uuid string, name string, description string, "
+                  "images array<string>, scraping_date date, extras map<string,string>, batch_id int")
+SEEN_SCHEMA = "feed_id long, batch_id int, id_range long"
 MARK_SCHEMA = "listing_max long, rating_max long, menu_max long, batch_id int"
 
+# Feed ids that share a folder of the table of seen ids.
+IDS_PER_RANGE = 1_000_000
+
+
+def _first_deliveries(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The batch without feed ids that it repeats or that earlier batches had.
+
+    Seen ids are a stored table in folders by id range, not state in memory.
+    Repeats come soon after the first delivery, so only few folders are read.
+    """
+    ids = batch.select("feed_id", F.floor(F.col("feed_id") / IDS_PER_RANGE).alias("id_range")).distinct()
+    seen = _earlier(spark, out_dir, "seen", batch_id, SEEN_SCHEMA)
+    repeated = ids.join(seen, ["id_range", "feed_id"], "left_semi").select("feed_id")
+    ids.write.mode("overwrite").partitionBy("id_range").parquet(_batch_path(out_dir, "seen", batch_id))
+    return batch.dropDuplicates(["feed_id"]).join(repeated, "feed_id", "left_anti")
+
 
 def incremental_ingest(spark: SparkSession, feed_path: str, geocodes: DataFrame, restaurants: DataFrame,
                        out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the item feed as a stream into the store below ``out_dir``; returns the stored feed listings.
 
-    Redelivered feed ids are dropped by the stream's own deduplication state
-    (kept in the checkpoint's state store).  Per micro-batch: store listings
-    (geocoded by exact address, ids after the stored maximum in feed order,
-    extra keys as string columns), one rating row per new listing, and menu
-    rows attached to the lowest stored or new listing id of their
-    restaurant_uuid.  Menu rows without a listing go to ``menu_rejects`` and
-    are retried by every later batch.  Id high-water marks are kept per batch
-    in a one-row table, so no batch re-reads earlier listings to number its own.
+    Per micro-batch: listings not seen before are stored (geocoded by exact
+    address, ids after the stored maximum in feed order, extra keys as string
+    columns), with one rating row each.  Menu rows are stored complete under
+    the lowest listing id of their ``restaurant_uuid``.  Those whose listing is
+    unknown wait: every batch writes all that still wait to ``menu_rejects``
+    and takes up those of the batch before, so a row is stored as soon as its
+    listing has come and no older folder is read again.  Id high-water marks
+    are kept per batch in a one-row table.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    base_max = restaurants.agg(F.max("id")).first()[0] or 0
+    base_max = max_id(restaurants)
     stored_keys = restaurants.select("uuid", "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = feed.distinct_records(batch)
+        records = feed.distinct_records(_first_deliveries(spark, batch, out_dir, batch_id)).persist()
+        try:
+            store(records, batch_id)
+        finally:
+            records.unpersist()
+
+    def store(records: DataFrame, batch_id: int) -> None:
         marks = _earlier(spark, out_dir, "id_marks", batch_id, MARK_SCHEMA) \
-            .agg(F.max("listing_max").alias("l"), F.max("rating_max").alias("r"), F.max("menu_max").alias("m")) \
-            .first()
+            .agg(F.max("listing_max").alias("l"), F.max("rating_max").alias("r"), F.max("menu_max").alias("m")).first()
         start = max(base_max, marks.l or 0)
-        rows = feed_listing_rows(recs.filter(F.col("sheet") == feed.LISTINGS))
-        rows = catalog.geocode_enrich(rows, geocodes)
-        numbered = assign_ids(rows, "feed_id", start)
-        extra_keys = sorted(r.k for r in numbered.select(F.explode(F.map_keys("extras")).alias("k")).distinct()
-                            .collect())
-        stored = numbered.select("feed_id", "id", *FEED_LISTING_FIELDS, "location",
-                                 *[F.col("extras")[k].alias(k) for k in extra_keys])
-        _write_batch(stored, out_dir, "restaurants", batch_id)
+        rows = catalog.geocode_enrich(feed_listing_rows(records.filter(F.col("sheet") == feed.LISTINGS)), geocodes)
+        listings = _with_extra_columns(assign_ids(rows, "feed_id", start).drop("emitted_at"))
+        _write_batch(listings, out_dir, "restaurants", batch_id)
         new = spark.read.parquet(_batch_path(out_dir, "restaurants", batch_id))
 
         # one rating row per new listing, in listing order: its id follows from the listing id
@@ -185,42 +221,32 @@ def incremental_ingest(spark: SparkSession, feed_path: str, geocodes: DataFrame,
             .withColumn("id", F.col("restaurant_id") - F.lit(start) + F.lit(marks.r or 0))
         _write_batch(rating, out_dir, "rating", batch_id)
 
-        menus = recs.filter(F.col("sheet") == feed.MENU_ITEMS).select(
-            "feed_id", feed.field("restaurant_uuid").alias("restaurant_uuid"), F.to_json("v").alias("v"))
-        _write_batch(menus, out_dir, "menu_source", batch_id)
-        attached_before = _earlier(spark, out_dir, "menu_items", batch_id, MENU_SCHEMA).select("feed_id")
-        retry = (_earlier(spark, out_dir, "menu_rejects", batch_id, REJECT_SCHEMA).select("feed_id")
-                 .join(attached_before, "feed_id", "left_anti")
-                 .join(_earlier(spark, out_dir, "menu_source", batch_id, SOURCE_SCHEMA)
-                       .select("feed_id", "restaurant_uuid", "v"), "feed_id"))
-        pending = menus.unionByName(retry)
-        wanted = pending.select("restaurant_uuid").distinct().withColumnRenamed("restaurant_uuid", "uuid")
-        earlier = _earlier(spark, out_dir, "restaurants", batch_id, LISTING_SCHEMA).select("uuid", "id")
+        waiting = _earlier(spark, out_dir, "menu_rejects", batch_id, WAITING_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+        pending = feed_menu_rows(records.filter(F.col("sheet") == feed.MENU_ITEMS)).unionByName(waiting.drop("batch_id"))
+        earlier = _earlier(spark, out_dir, "restaurants", batch_id, LISTING_KEYS_SCHEMA).select("uuid", "id")
         known = (stored_keys.unionByName(earlier).unionByName(new.select("uuid", "id"))
-                 .join(wanted, "uuid", "left_semi")
-                 .groupBy("uuid").agg(F.min("id").alias("restaurant_id")))
-        linked = pending.join(known.withColumnRenamed("uuid", "restaurant_uuid"), "restaurant_uuid", "left")
-        menu_rows = linked.filter(F.col("restaurant_id").isNotNull()).select(
-            "feed_id", "restaurant_id", "restaurant_uuid",
-            F.get_json_object("v", "$.uuid").alias("uuid"), F.get_json_object("v", "$.name").alias("name"),
-            F.coalesce(F.get_json_object("v", "$.description"), F.lit("")).alias("description"))
-        menu_rows = assign_ids(menu_rows, "feed_id", marks.m or 0)
-        _write_batch(menu_rows, out_dir, "menu_items", batch_id)
-        _write_batch(linked.filter(F.col("restaurant_id").isNull()).select("feed_id", "restaurant_uuid"),
-                     out_dir, "menu_rejects", batch_id)
-        written = {t: spark.read.parquet(_batch_path(out_dir, t, batch_id)).agg(F.max("id")).first()[0]
-                   for t in ("restaurants", "rating", "menu_items")}
-        mark = spark.createDataFrame([(max(start, written["restaurants"] or 0),
-                                       max(marks.r or 0, written["rating"] or 0),
-                                       max(marks.m or 0, written["menu_items"] or 0))],
-                                     "listing_max long, rating_max long, menu_max long")
-        _write_batch(mark, out_dir, "id_marks", batch_id)
-
-    stream = read_stream(spark, feed_path, max_files_per_trigger).dropDuplicates(["feed_id"])
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+                 .join(pending.select(F.col("listing_key").alias("uuid")).distinct(), "uuid", "left_semi")
+                 .groupBy(F.col("uuid").alias("listing_key")).agg(F.min("id").alias("restaurant_id")))
+        linked = cut_lineage(pending.join(known, "listing_key", "left"))
+        found = linked.filter(F.col("restaurant_id").isNotNull()).drop("listing_key")
+        _write_batch(_with_extra_columns(assign_ids(found, "feed_id", marks.m or 0)), out_dir, "menu_items", batch_id)
+        _write_batch(linked.filter(F.col("restaurant_id").isNull()).drop("restaurant_id"), out_dir, "menu_rejects", batch_id)
+
+        last = [max(floor, max_id(spark.read.parquet(_batch_path(out_dir, table, batch_id))))
+                for table, floor in (("restaurants", start), ("rating", marks.r or 0), ("menu_items", marks.m or 0))]
+        _write_batch(spark.createDataFrame([tuple(last)], "listing_max long, rating_max long, menu_max long"),
+                     out_dir, "id_marks", batch_id)
+
+    _run(read_stream(spark, feed_path, max_files_per_trigger), handle, f"{out_dir}/_checkpoint")
     return stored_feed_listings(spark, out_dir)
 
 
+def stored_menu_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Menu rows stored by :func:`incremental_ingest`."""
+    stored = spark.read.option("mergeSchema", "true").parquet(f"{out_dir}/menu_items")
+    return stored.select("feed_id", "uuid", "restaurant_uuid", "restaurant_id", "name", "description", "images", "scraping_date")
+
+
 def stored_feed_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Listings stored by :func:`incremental_ingest`."""
     stored = spark.read.option("mergeSchema", "true").parquet(f"{out_dir}/restaurants")
