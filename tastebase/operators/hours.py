@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.clock import WEEK_DAYS
 from tastebase.functions.week import with_week
@@ -67,3 +67,56 @@ def assemble_week_hours(captures: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.filter(F.size("open_closed_time") > 0)
+
+
+DAY, WEEK = 1440, 10080        # minutes
+_TIME = r"(1[0-2]|0?[1-9])(?::([0-5][0-9]))?\s*([ap])m"
+_RANGE = rf"(?iU)^\s*{_TIME}\s*-\s*{_TIME}\s*$"
+
+
+def _stretch(day: Column, text: Column) -> Column:
+    """A text such as '9am - 9:30pm' on a day of the week (0 is Sunday) as minutes of the week; NULL for other texts."""
+    found = [F.regexp_extract(text, _RANGE, group) for group in range(1, 7)]
+    opens, closes = (hour.try_cast("int") % 12 * 60 + F.coalesce(minute.try_cast("int"), F.lit(0))
+                     + F.when(F.lower(half) == "p", DAY // 2).otherwise(0)
+                     for hour, minute, half in (found[:3], found[3:]))
+    closes = F.when(closes <= opens, closes + DAY).otherwise(closes)
+    whole_day = text.rlike(r"(?iU)^\s*open 24 hours\s*$")
+    return F.when(whole_day, F.struct((day * DAY).alias("start"), ((day + 1) * DAY).alias("end"))).when(
+        opens.isNotNull(), F.struct((day * DAY + opens).alias("start"), (day * DAY + closes).alias("end")))
+
+
+def _joined(stretches: Column) -> Column:
+    """Sorted stretches with those that overlap or touch made one."""
+    def add(done: Column, new: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
+        return F.when(new["start"] <= last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(new)))
+
+    return F.aggregate(stretches, F.array().cast("array<struct<start:int,end:int>>"), add)
+
+
+def weekly_open_times(restaurants: DataFrame) -> DataFrame:
+    """Unbroken open stretches of every listing: ``id``, ``start_minute`` from Sunday 00:00, and ``minutes``.
+
+    The week is laid out three times in a row, so that stretches join over
+    Saturday midnight as over any other; those that begin in the middle week
+    are the result.  Everything happens inside a listing's own row.
+    """
+    days = F.array(*[F.lit(day) for day in WEEK_DAYS])
+    texts = F.flatten(F.transform(F.map_entries("open_closed_time"), lambda entry: F.transform(
+        F.flatten(F.transform(F.coalesce(entry["value"], F.array().cast("array<string>")),
+                              lambda text: F.split(F.coalesce(text, F.lit("")), ","))),
+        lambda part: F.struct((F.array_position(days, entry["key"]) - 1).cast("int").alias("day"), part.alias("part")))))
+    open_ = F.filter(F.transform(F.filter(texts, lambda t: t["day"] >= 0), lambda t: _stretch(t["day"], t["part"])),
+                     lambda stretch: stretch.isNotNull())
+    rows = restaurants.select("id", F.array_distinct(open_).alias("open")).where(F.size("open") > 0)
+    weeks = F.flatten(F.transform(F.array(F.lit(0), F.lit(WEEK), F.lit(2 * WEEK)), lambda shift: F.transform(
+        "open", lambda s: F.struct((s["start"] + shift).alias("start"), (s["end"] + shift).alias("end")))))
+    rows = rows.select("id", _joined(F.array_sort(weeks)).alias("open"))
+    always = F.exists("open", lambda s: s["end"] - s["start"] >= WEEK)
+    middle = F.filter("open", lambda s: (s["start"] >= WEEK) & (s["start"] < 2 * WEEK))
+    whole_week = F.array(F.struct(F.lit(WEEK).alias("start"), F.lit(2 * WEEK).alias("end")))
+    return (rows.select("id", F.explode(F.when(always, whole_week).otherwise(middle)).alias("s"))
+            .select("id", (F.col("s.start") - WEEK).alias("start_minute"), (F.col("s.end") - F.col("s.start")).alias("minutes")))

@@ -104,8 +104,11 @@ def listings(captures: DataFrame, with_hours: bool = False, entries: DataFrame |
         "scraping_date", "description", *extra)
 
 
-def menu(captures: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """One row per item price, once per listing that has a menu provider."""
+def menu(captures: DataFrame, entries: DataFrame | None = None, with_prices: bool = False) -> DataFrame:
+    """One row per item price, once per listing that has a menu provider.
+
+    ``with_prices`` adds the titles of item and price and the unit as the page has them.
+    """
     parsed = entries if entries is not None else manifest_entries(captures)
     with_menu = (raw_listings(captures, parsed)
                  .filter(F.lower(F.col("r.menu.has_provider")) == "true")
@@ -122,12 +125,13 @@ def menu(captures: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     name = ustrip(F.concat_ws(" ", F.nullif(F.col("title"), F.lit("")), F.nullif(F.col("p.title"), F.lit("")),
                               F.nullif(F.col("p.unit"), F.lit(""))))
     rows = prices.select("capture_id", "menu_pos", "section_pos", "item_pos", "price_pos",
-                         name.alias("name"), F.coalesce("item_description", F.lit("")).alias("description"))
+                         name.alias("name"), F.coalesce("item_description", F.lit("")).alias("description"),
+                         F.col("title").alias("item_title"), F.col("p.title").alias("price_title"), F.col("p.unit").alias("price_unit"))
     return with_menu.join(rows, "capture_id").select(
         "capture_id", "restaurant_uuid", F.col("listing_pos").cast("int").alias("listing_pos"),
         *[F.col(c).cast("int").alias(c) for c in ("menu_pos", "section_pos", "item_pos", "price_pos")],
         F.md5(F.upper(F.col("name"))).alias("uuid"), "name", "description",
-        empty_strings().alias("images"))
+        empty_strings().alias("images"), *(("item_title", "price_title", "price_unit") if with_prices else ()))
 
 
 def _clock(text: Column) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tastebase.functions.text import ustrip
+from tastebase.operators.catalog import is_non_restaurant
 from tastebase.operators.components import connected_components
 from tastebase.session import cut_lineage
 
@@ -125,3 +127,50 @@ def resolve_venues(restaurants: DataFrame) -> DataFrame:
                        .withColumn("venue_id", F.coalesce("venue_id", "id")))
     sizes = rows.groupBy("venue_id").agg(F.count("*").alias("listings"), F.countDistinct("provider").alias("providers"))
     return rows.join(sizes, "venue_id").select("id", "venue_id", "listings", "providers")
+
+
+def _different_texts(rows: DataFrame, column: str) -> DataFrame:
+    """Per venue the different non-blank texts of an array column, sorted."""
+    texts = rows.select("venue_id", F.explode(column).alias("text")).where(ustrip("text") != "").distinct()
+    return texts.groupBy("venue_id").agg(F.array_sort(F.collect_list("text")).alias(column))
+
+
+def venue_profiles(restaurants: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """One profile per real venue from all its listings: the newest value there is of every detail.
+
+    Shops that are not restaurants do not count.  Ratings are brought to a
+    scale of five and averaged over the providers' newest ones.  Texts are
+    made distinct before they are gathered, so a venue with very many listings
+    costs no more than its profile is long.
+    """
+    of_venue = resolve_venues(restaurants).select("id", "venue_id")
+    kept = restaurants.where(~F.coalesce(is_non_restaurant(F.col("provider"), F.col("types")), F.lit(False)))
+    rows = cut_lineage(kept.join(of_venue, "id").withColumn("age", F.struct("scraping_date", "id")))
+
+    def newest(value: Column, usable: Column) -> Column:
+        return F.max_by(value, F.when(usable, F.col("age")))
+
+    texts = [F.coalesce(newest(ustrip(c), ustrip(c) != ""), F.lit("")).alias(c) for c in ("name", "address", "description")]
+    point = newest(F.struct("latitude", "longitude"), F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    hours = newest(F.col("open_closed_time"), F.size("open_closed_time") > 0)
+    profiles = rows.groupBy("venue_id").agg(*texts, point.alias("point"), hours.alias("open_closed_time"))
+
+    rated = F.col("rating").isNotNull() & ~((F.col("provider") == "tripadvisor") & (F.col("rating") == 0))
+    of_five = F.when(F.col("provider") == "grubhub", F.col("rating") / 2).otherwise(F.col("rating"))
+    ratings = (rows.where(rated).groupBy("venue_id", "provider").agg(F.max_by(of_five, "age").alias("rating"))
+               .groupBy("venue_id").agg(F.avg("rating").alias("rating")))
+
+    named = (menu_items.select(F.col("restaurant_id").alias("id"), F.col("id").alias("menu_id"), ustrip("name").alias("name"))
+             .where("name <> ''").join(rows.select("id", "venue_id"), "id"))
+    dishes = (named.groupBy("venue_id", F.upper("name")).agg(F.min(F.struct("menu_id", "name")).alias("dish"))
+              .groupBy("venue_id").agg(F.array_sort(F.collect_list("dish")).alias("dishes")))
+
+    for part in (ratings, _different_texts(rows.withColumn("providers", F.array("provider")), "providers"),
+                 _different_texts(rows, "types"), _different_texts(rows, "images"), dishes):
+        profiles = profiles.join(part, "venue_id", "left")
+    none = F.array().cast("array<string>")
+    return profiles.select(
+        "venue_id", "name", "address", "description", "point.latitude", "point.longitude", "rating",
+        F.coalesce("open_closed_time", F.create_map().cast("map<string,array<string>>")).alias("open_closed_time"),
+        *(F.coalesce(c, none).alias(c) for c in ("providers", "types", "images")),
+        F.coalesce(F.col("dishes.name"), none).alias("dishes"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tastebase.operators import (captures, catalog, dedup, feed, hours, ids, links, listings, photos, seeds, store,
+from tastebase.operators import (captures, catalog, dedup, feed, hours, ids, links, listings, menus, photos, seeds, store,
                                  text_jobs, venues)
 from tastebase.operators.ids import max_id
 from tastebase.operators.providers import google, grubhub, tripadvisor, ubereats, yelp
@@ -140,6 +140,21 @@ def resolve_venues(spark, tables_dir):
     return venues.resolve_venues(_t(spark, tables_dir, "restaurants"))
 
 
+def venue_profiles(spark, tables_dir):
+    """One profile per real venue, from all its listings and their menus."""
+    return venues.venue_profiles(_t(spark, tables_dir, "restaurants"), _t(spark, tables_dir, "menu_items"))
+
+
+def weekly_open_times(spark, tables_dir):
+    """When each stored listing is open, as unbroken stretches of the week."""
+    return hours.weekly_open_times(_t(spark, tables_dir, "restaurants"))
+
+
+def menu_changes(spark, tables_dir):
+    """Dishes each listing added or removed between one crawl and the next."""
+    return menus.menu_changes(_t(spark, tables_dir, "menu_items"), _t(spark, tables_dir, "restaurants"))
+
+
 # ---------------------------------------------------------------- stored catalog
 
 def latest_listing(spark, tables_dir):
@@ -295,6 +310,13 @@ def tripadvisor_listings(spark, tables_dir):
     return tripadvisor.listings(_t(spark, tables_dir, "captures"))
 
 
+def menu_price_rows(spark, tables_dir):
+    """Tripadvisor menu rows with the titles of dish and price and the price's unit in columns of their own."""
+    return tripadvisor.menu(_t(spark, tables_dir, "captures"), with_prices=True).select(
+        "capture_id", "restaurant_uuid", "menu_pos", "section_pos", "item_pos", "price_pos", "uuid", "name",
+        "item_title", "price_title", "price_unit")
+
+
 def tripadvisor_menu(spark, tables_dir):
     """Tripadvisor menu rows, one per item price."""
     return tripadvisor.menu(_t(spark, tables_dir, "captures")).drop("listing_pos")
