@@ -17,14 +17,16 @@ from tastebase.functions.text import col_of
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _elements(c: Column, end: str) -> Column:
-    return F.size(F.from_json(F.concat(F.lit("["), c, F.lit(end)), "array<string>", _STRICT))
-
-
 def is_json_document(c) -> Column:
-    """True when the text is one complete JSON document; NULL text gives false."""
+    """True when the text is one complete JSON document; NULL text gives false.
+
+    The first look counts elements while it reads on and keeps nothing of the
+    document; only texts that pass it are parsed by the strict rules.
+    """
     c = col_of(c)
-    return F.coalesce((_elements(c, "]") == 1) & (_elements(c, ",0]") == 2), F.lit(False))
+    complete = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    one = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
+    return F.coalesce(F.when(complete, one), F.lit(False))
 
 
 def json_top_level(c) -> Column:

@@ -28,6 +28,10 @@ _ENTITY_NAMES = json.dumps(
     | {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")})
 
 
+# Numbers 128 to 159 stand for the characters that Windows has there; five of them are unused and stay as they are.
+_WINDOWS = {chr(b): bytes([b]).decode("cp1252") for b in range(128, 160) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -57,6 +61,7 @@ def decode_entities(c) -> Column:
                   .when(entity.startswith("#"), F.substring(entity, 2, 7))).cast("long")
         is_character = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
         character = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        character = F.translate(character, "".join(_WINDOWS), "".join(_WINDOWS.values()))
         text = F.when(number.isNotNull(), character).otherwise(F.try_element_at(names, entity))
         return F.when((entity == "") | text.isNull(), piece).otherwise(
             F.concat(text, F.regexp_replace(piece, f"^{_ENTITY}", "")))

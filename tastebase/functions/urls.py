@@ -12,6 +12,11 @@ def origin(url) -> Column:
     return F.regexp_extract(col_of(url), "^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
 
 
+def path_and_query(url) -> Column:
+    """What follows scheme and host."""
+    return F.regexp_replace(col_of(url), "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "")
+
+
 def absolute(base_url, href) -> Column:
     """Join a link to the scheme and host of the page it was found on."""
     href = col_of(href)

@@ -7,7 +7,10 @@ keeps one copy per feed_id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.text import ustrip
@@ -55,25 +58,33 @@ def members(records: DataFrame) -> DataFrame:
     return records.select("feed_id", "record", F.explode(as_map).alias("key", "value"))
 
 
-def written_number(record: Column, key: Column, value: Column) -> Column:
-    """A number as the record spells it: 4.50 stays 4.50 and 1e3 stays 1e3.
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _written_numbers(records: pd.Series) -> pd.Series:
+    """The numbers among a record's own members as the record spells them: 4.50 stays 4.50 and 1e3 stays 1e3."""
 
-    The text after the key counts if it has the parsed value; a nested member
-    of the same name may come first, and then the parsed number is written out.
-    """
-    pattern = F.concat(F.lit('"\\Q'), key, F.lit('\\E"\\s*:\\s*(-?[0-9][-+.0-9eE]*)'))
-    text = F.call_function("regexp_extract", record, pattern, F.lit(1))
-    plain = F.to_json(value)
-    return F.when(text.try_cast("double") == plain.try_cast("double"), text).otherwise(plain)
+    class Number(str):
+        pass
+
+    def numbers(record: str | None) -> dict[str, str] | None:
+        if record is None:
+            return None
+        members = json.loads(record, parse_int=Number, parse_float=Number)
+        return {key.encode("utf-8", "replace").decode(): str(value) for key, value in members.items() if isinstance(value, Number)}
+
+    return records.map(numbers)
 
 
 def conform_values(records: DataFrame) -> DataFrame:
     """Scalar members conformed: numbers-as-text keys get NULL for blanks, text loses backslashes."""
-    m = members(records)
+    # Most records hold texts only and need no second look.
+    with_number = F.when(F.col("v").isNotNull() & F.ltrim("record").startswith("{") & F.col("record").rlike(r":\s*-?[0-9]"), F.col("record"))
+    as_map = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
+    m = (records.select("feed_id", as_map.alias("members"), _written_numbers(with_number).alias("numbers"))
+         .select("feed_id", "numbers", F.explode("members").alias("key", "value")))
     kind = F.schema_of_variant(F.col("value"))
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     text = F.when(kind == "STRING", F.try_variant_get(F.col("value"), "$", "string")) \
-        .when(kind != "VOID", written_number(F.col("record"), F.col("key"), F.col("value")))
+        .when(kind != "VOID", F.coalesce(F.try_element_at("numbers", "key"), F.to_json("value")))
     numeric = F.when(text.isNull() | ustrip(text).isin("", "None"), F.lit(None).cast("string")).otherwise(text)
     other = F.when(text.isNull() | (text == "None"), F.lit("")).otherwise(F.replace(text, F.lit("\\"), F.lit("")))
     value = F.when(F.col("key").isin(*NUMERIC_KEYS), numeric).otherwise(other)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tastebase.functions.text import decode_entities
-from tastebase.functions.urls import absolute
+from tastebase.functions.urls import absolute, path_and_query
 from tastebase.operators.providers import captures_of, google, grubhub, ok_pages, tripadvisor, ubereats, \
     with_valid_json, yelp
 from tastebase.session import cut_lineage
@@ -81,7 +81,7 @@ def next_pages(captures: DataFrame) -> DataFrame:
                   F.lit(None).cast("string").alias("next_href")))
     ts = (ok_pages(captures_of(captures, tripadvisor.PROVIDER, "search"))
           .select("capture_id", "provider", "kind", "start_place", "parent_key", "url",
-                  tripadvisor.next_link(F.col("body")).alias("next_href"))
+                  decode_entities(tripadvisor.next_link(F.col("body"))).alias("next_href"))
           .filter(F.col("next_href").isNotNull())
           .select("capture_id", "provider", "kind", "start_place", "parent_key", "url",
                   F.col("next_href").alias("next_cursor"), F.lit(None).cast("int").alias("next_page_no"),
@@ -94,12 +94,12 @@ def next_pages(captures: DataFrame) -> DataFrame:
         .withColumn("_hit", F.lit(True))
     paged_flag = paged.join(by_place, ["provider", "kind", "start_place", "next_page_no"], "left")
     photo_flag = ph.join(by_parent, ["provider", "kind", "parent_key", "next_page_no"], "left")
-    # The next page of a link is fetched as the page's scheme and host plus the href, so an
-    # exact-key join finds it; joining every page of a start place to every other would
-    # emit all pairs within a busy start place.
-    fetched = keys.select("provider", "kind", "start_place", F.col("url").alias("_next_url")).distinct() \
+    # A next page may be fetched from another host, so path and query are compared.  An exact-key
+    # join finds it; joining every page of a start place to every other would emit all pairs
+    # within a busy start place.
+    fetched = keys.select("provider", "kind", "start_place", path_and_query(F.col("url")).alias("_next_url")).distinct() \
         .withColumn("_hit", F.lit(True))
-    link_flag = (ts.withColumn("_next_url", absolute(F.col("url"), F.col("next_href")))
+    link_flag = (ts.withColumn("_next_url", path_and_query(absolute(F.col("url"), F.col("next_href"))))
                  .join(fetched, ["provider", "kind", "start_place", "_next_url"], "left"))
     out = paged_flag.unionByName(photo_flag, allowMissingColumns=True).unionByName(link_flag,
                                                                                    allowMissingColumns=True)

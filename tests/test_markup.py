@@ -18,7 +18,7 @@ def column(spark, values, function):
 
 
 def test_entities_are_decoded_once(spark):
-    texts = ["caf&eacute; &#8217;x&#x1F600; &amp;#38; &amp;lt;", "&quot;a&quot;&nbsp;&apos;&gt;", "a & b &; c", "", "&&amp;"]
+    texts = ["caf&eacute; &#8217;x&#x1F600; &amp;#38; &amp;lt;", "&quot;a&quot;&nbsp;&apos;&gt;", "a & b &; c", "", "&&amp;", "Joe&#146;s &#128; &#x99;"]
     assert column(spark, texts, decode_entities) == [html.unescape(t) for t in texts]
     assert column(spark, [None, "&nosuch; &#55296; &#0;"], decode_entities) == [None, "&nosuch; � �"]
 
@@ -71,3 +71,11 @@ def test_only_one_complete_json_document_counts(spark):
     assert column(spark, texts, is_json_document) == [True, True, True] + [False] * 6 + [True, False, False]
     large = spark.range(1).selectExpr("concat('[', repeat('\"abcdefgh\",', 13000000), '0]') AS v")
     assert large.select(is_json_document("v")).first()[0]
+
+
+def test_next_page_may_come_from_another_host(spark):
+    page = "<a class=\"nav next\" data-page=\"2\" href=\"/r-oa30?a=1&amp;b=2\">Next</a>"
+    rows = [capture(i, "tripadvisor", "search", body, url=url, page_no=n) for i, body, url, n in (
+        (1, page, "https://www.host.test/r", 1), (2, "<p>last</p>", "https://eu.host.test/r-oa30?a=1&b=2", 2))]
+    found = links.next_pages(captures_df(spark, rows)).collect()
+    assert [(r.capture_id, r.next_cursor, r.captured) for r in found] == [(1, "/r-oa30?a=1&b=2", True)]

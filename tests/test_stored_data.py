@@ -52,6 +52,10 @@ def test_numbers_keep_their_spelling(spark):
     records = feed.distinct_records(_feed(spark, '{"a": 4.50, "b": 1e3, "c": true, "d": "x\\\\y", "rating": null, "e": [1]}'))
     found = {r.key: r.value for r in feed.conform_values(records).collect()}
     assert found == {"a": "4.50", "b": "1e3", "c": "true", "d": "xy", "rating": None}
+    # A nested member of the same name, and a name that looks like a pattern.
+    records = feed.distinct_records(_feed(spark, '{"a": {"price": 4.5}, "price": 4.50, "k\\\\E(": -0, "x": 1e3}'))
+    found = {r.key: r.value for r in feed.conform_values(records).collect()}
+    assert found == {"price": "4.50", "k\\E(": "-0", "x": "1e3"}
 
 
 def test_menu_rows_follow_the_latest_listing_even_without_provider(spark):
