@@ -14,19 +14,21 @@ from pyspark.sql import Column, functions as F
 from tastebase.functions.text import col_of
 
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXTS = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+# What the element counter lets pass although JSON does not have it: other quotes, numbers that are none, and
+# control characters in texts, which _TEXTS therefore leaves behind with their quotes.
+_SUSPECT, _NOT_JSON = r"['\x00-\x1F]|NaN|INF|Infinity", "['\"]|NaN|INF|Infinity"
 
 
 def is_json_document(c) -> Column:
     """True when the text is one complete JSON document; NULL text gives false.
 
-    The first look counts elements while it reads on and keeps nothing of the
-    document; only texts that pass it are parsed by the strict rules.
+    Elements are counted while reading on, so nothing of a large document is kept.
     """
     c = col_of(c)
-    complete = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
-    one = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
-    return F.coalesce(F.when(complete, one), F.lit(False))
+    count = [F.json_array_length(F.concat(F.lit("["), c, F.lit(end))) for end in ("]", ",0]")]
+    loose = F.when(c.rlike(_SUSPECT), F.regexp_replace(c, _TEXTS, "").rlike(_NOT_JSON)).otherwise(False)
+    return F.coalesce((count[0] == 1) & (count[1] == 2) & ~loose, F.lit(False))
 
 
 def json_top_level(c) -> Column:

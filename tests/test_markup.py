@@ -67,8 +67,9 @@ def test_null_uuid_of_a_menu_item_is_not_its_id(spark):
 
 
 def test_only_one_complete_json_document_counts(spark):
-    texts = ["{}", " [1, 2] ", "1", "", "1,2", "1],[2", "{} x", "{'a': 1}", "NaN", '{"a": {"b": [null]}}', "[", None]
-    assert column(spark, texts, is_json_document) == [True, True, True] + [False] * 6 + [True, False, False]
+    texts = ["{}", " [1, 2] ", "1", "", "1,2", "1],[2", "{} x", "{'a': 1}", "NaN", '{"a": {"b": [null]}}', "[", None, "[+1]", "[-Infinity]", "[01]",
+             "[1,]", '{"it\'s": "a \\" \'NaN\'"}', "// x\n1", "{a: 1}", '["\t"]']
+    assert column(spark, texts, is_json_document) == [True, True, True] + [False] * 6 + [True] + [False] * 6 + [True] + [False] * 3
     large = spark.range(1).selectExpr("concat('[', repeat('\"abcdefgh\",', 13000000), '0]') AS v")
     assert large.select(is_json_document("v")).first()[0]
 
