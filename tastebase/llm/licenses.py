@@ -10,9 +10,11 @@ another word or another license; only the words around it may have errors.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import functions as F
@@ -98,8 +100,12 @@ class NoticeFinder:
         found = [(edits, start - end, start, end, notice) for notice, pieces, pattern in self.notices
                  for start, end, edits in self._matches(plain, notice, pieces, pattern, places)]
         kept: list[tuple[str, int, int, int, float]] = []
+        taken: dict[str, list[tuple[int, int]]] = {}           # spans of each label; they are sorted and never overlap
         for edits, _, start, end, notice in sorted(found, key=lambda x: x[:4]):
-            if all(label != notice.label or end <= a or b <= start for label, a, b, *_ in kept):
+            spans = taken.setdefault(notice.label, [])
+            at = bisect.bisect(spans, (start, end))
+            if (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+                spans.insert(at, (start, end))
                 kept.append((notice.label, start, end, edits, 1 - edits / len(notice.words)))
         return sorted(kept)
 
@@ -141,8 +147,10 @@ def scan(text: str, finder: NoticeFinder) -> tuple:
             at = plain.find(b" " + phrase + b" ", at + 1)
     words = [plain.count(b" ", 0, at) for at in (min(places), max(places))] if places else [None, None]
     found = finder.find(plain)
-    spans = [{"label": label, "first_word": max(plain.count(b" ", 0, start + 1) - 1, 0),
-              "last_word": max(plain.count(b" ", 0, end) - 1, 0), "edits": edits} for label, start, end, edits, _ in found]
+    blanks = np.flatnonzero(np.frombuffer(plain, dtype=np.uint8) == 32) if found else np.empty(0)
+    first, last = (np.maximum(np.searchsorted(blanks, ends) - 1, 0).tolist()
+                   for ends in ([start + 1 for _, start, *_ in found], [end for _, _, end, *_ in found]))
+    spans = [{"label": x[0], "first_word": a, "last_word": b, "edits": x[3]} for x, a, b in zip(found, first, last)]
     near = max((x[4] for x in found), default=0.0)
     return (n_words, len(places), *words, ",".join(sorted(base)), ",".join(sorted(base | {x[0] for x in found})),
             1.0 if base else near, spans)
