@@ -2,7 +2,8 @@
 
 Fixed patterns find e-mail and IP addresses, payment cards and phone numbers.
 Secrets such as access tokens have no fixed form: three labelers (a pattern, a
-word list and the context) vote on every long mixed string, an
+word list and the context) vote on every long mixed string and on every value
+that is given to a word such as "password", however short it is.  An
 expectation-maximisation over the vote counts estimates how reliable each
 labeler is, and the resulting soft labels train a naive Bayes classifier on
 the string's own features.  All work on the documents is done by built-in
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -28,28 +30,53 @@ _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
+_WORDS = "token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|bearer|credential"
+_SECRET_WORDS = f"(?i)(?:{_WORDS})"
+# Each of these words holds one of these parts.
+_WORD_PARTS = ("token", "secret", "passw", "pwd", "key", "bearer", "credential")
 _TOKEN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+"
-
-_SECRET_WORDS = r"(?i)(?:token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|bearer|credential)"
+# A value of any length that is given to a secret word.
+_VALUE = (rf"(?<=[=:\s\"'])(?<=(?i:{_WORDS})[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?)[^\s\"'=:,;<>\[\]]{{4,}}+")
 _CONTEXT_CHARS = 24
 _LABELERS = ("by_pattern", "by_words", "by_context")
 _FEATURES = ("length", "digits", "before", "after")
 
 
+# Put around matches to read their places off; texts that hold these characters have another one there.
+_OPEN, _CLOSE, _OTHER = "\ue000", "\ue001", "\ue002"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used, also within loops over arrays."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _no_matches() -> Column:
+    return F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their places: array of (start, end, found), counted in code points."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    """All matches with their places, counted in code points, and what stands around them.
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["found"])
-        row = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(done["out"], row).alias("out"))
+    An array of (start, end, found, before, after).  The time grows with the
+    text, not with the number of matches times the text.
+    """
+    plain = F.translate(text, _OPEN + _CLOSE, _OTHER * 2)
+    marked = F.split(F.regexp_replace(plain, pattern, f"{_OPEN}$0{_CLOSE}"), "")
+    marks = F.filter(F.transform(marked, lambda c, i: F.when(c.isin(_OPEN, _CLOSE), i)), lambda i: i.isNotNull())
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                     marks.alias("marks"))
+
+    def describe(x: Column) -> Column:
+        def one(found: Column, i: Column) -> Column:
+            last = F.when(i > 0, x["found"][i - 1]).otherwise("")
+            return F.struct((x["marks"][2 * i] - 2 * i).alias("start"), (x["marks"][2 * i + 1] - 2 * i - 1).alias("end"),
+                            found.alias("found"), F.right(F.concat(last, x["gaps"][i]), F.lit(_CONTEXT_CHARS)).alias("before"),
+                            F.left(x["gaps"][i + 1], F.lit(1)).alias("after"))
+
+        return F.transform(x["found"], one)
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-    return F.aggregate(pairs, start, step, lambda done: done["out"])
+    return F.when(text.rlike(pattern), _with(parts, describe)).otherwise(_no_matches())
 
 
 def _digits(found: Column) -> Column:
@@ -85,12 +112,10 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Long strings with a digit that may be secrets: place, labeler votes (1, 0, or null to abstain) and features."""
+    """Strings that may be secrets (long ones with a digit, and values of secret words): place, labeler votes (1, 0, or null to abstain) and features."""
     def describe(m: Column) -> Column:
         found = m["found"]
-        before = F.substring(text, F.greatest(m["start"] - _CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(m["start"], F.lit(_CONTEXT_CHARS)))
-        after = F.substring(text, m["end"] + 1, F.lit(1))
+        before, after = m["before"], m["after"]
         share = F.length(_digits(found)) / F.length(found)
         return F.struct(
             m["start"].alias("start"), m["end"].alias("end"),
@@ -105,8 +130,11 @@ def candidates(text: Column) -> Column:
 
     kind = ("array<struct<start:int,end:int,by_pattern:int,by_words:int,by_context:int,"
             "length:string,digits:string,before:string,after:string>>")
-    found = F.transform(_matches(text, _TOKEN), describe)
-    return F.when(text.rlike("[0-9]"), found).otherwise(F.array()).cast(kind)
+    lower = F.lower(text)
+    names_secrets = reduce(Column.__or__, (lower.contains(part) for part in _WORD_PARTS))
+    long_ones = F.when(text.rlike("[0-9]"), _matches(text, _TOKEN)).otherwise(_no_matches())
+    found = F.transform(F.when(names_secrets, _matches(text, f"{_TOKEN}|{_VALUE}")).otherwise(long_ones), describe)
+    return found.cast(kind)
 
 
 def labeler_posteriors(votes: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
@@ -145,15 +173,18 @@ def fit(found: DataFrame, column: str = "candidates") -> dict[tuple[str, str], f
         key = tuple(r[x] for x in _LABELERS)
         votes[key] = votes.get(key, 0) + r["count"]
     post = labeler_posteriors(votes)
-    sums: dict[tuple[str, str], list[float]] = {("", ""): [1.0, 1.0]}
+    sums: dict[tuple[str, str], list[float]] = {}
     for r in groups:
         p = post[tuple(r[x] for x in _LABELERS)]
         for key in (("", ""), *((f, r[f]) for f in _FEATURES)):
-            total = sums.setdefault(key, [1.0, 1.0])
+            total = sums.setdefault(key, [0.0, 0.0])
             total[0] += r["count"] * (1 - p)
             total[1] += r["count"] * p
-    no, yes = sums[("", "")]
-    return {key: math.log(b / a) - (math.log(yes / no) if key[0] else 0) for key, (a, b) in sums.items()}
+    no, yes = (1 + n for n in sums.pop(("", ""), (0.0, 0.0)))
+    share = yes / (no + yes)
+    # One more string of each value, as often a secret as all are, so that rare values weigh little.
+    weights = {key: math.log((b + share) / (a + 1 - share)) - math.log(yes / no) for key, (a, b) in sums.items()}
+    return {("", ""): math.log(yes / no), **weights}
 
 
 def secrets(found: Column, weights: dict[tuple[str, str], float]) -> Column:
@@ -178,12 +209,25 @@ def span_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first one names the kind."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], names[s["kind"]]).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], gap, mark).alias("out"))
+    def add(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when(s["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.array_append(done, s))
+
+    overlap = F.exists(F.zip_with(F.slice(spans, F.lit(2), F.size(spans)), F.slice(spans, F.lit(1), F.size(spans) - 1),
+                                  lambda s, last: s["start"] < last["end"]), lambda x: x)
+    apart = F.when(overlap, F.aggregate(spans, F.array().cast("array<struct<start:int,kind:int,end:int>>"), add)).otherwise(spans)
+
+    def replaced(x: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, x["apart"][i - 1]["end"]).otherwise(0)
+            return F.concat(F.array_join(F.slice(x["chars"], done + 1, s["start"] - done), ""), names[s["kind"]])
+
+        done = F.element_at(x["apart"], -1)["end"]
+        rest = F.slice(x["chars"], done + 1, F.size(x["chars"]))
+        return F.concat(F.array_join(F.transform(x["apart"], piece), ""), F.array_join(rest, ""))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    parts = F.struct(apart.alias("apart"), F.split(text, "").alias("chars"))
+    return F.when(F.size(spans) > 0, _with(parts, replaced)).otherwise(text)

@@ -80,6 +80,18 @@ def test_secrets_are_learnt_from_votes(spark):
     assert [r["text"] for r in out[30:]] == texts[30:]
 
 
+def test_short_secrets_and_crowded_texts(spark):
+    # Invented passwords and addresses; the second text has thousands of them, the third overlapping spans.
+    texts = ["my password = hunter2024, the password is long", "token: ab12cd mail a.b@c.de, 🙂 " * 3000, "password: x.y@mail.test", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", "text", personal_data.candidates(F.col("text")).alias("candidates"),
+                        personal_data.fixed_spans(F.coalesce("text", F.lit(""))).alias("fixed"))
+    spans = F.sort_array(F.concat("fixed", personal_data.secrets(F.col("candidates"), personal_data.fit(found))))
+    out = [r[0] for r in found.orderBy("doc_id").select(personal_data.redact(F.col("text"), spans)).collect()]
+    assert out == ["my password = [SECRET], the password is long", "token: [SECRET] mail [EMAIL], 🙂 " * 3000, "password: [EMAIL]", None, ""]
+    assert found.limit(0).select(personal_data.redact(F.col("text"), spans)).count() == 0
+
+
 def test_license_phrases_and_notices(spark, docs):
     for r in docs.select("doc_id", licenses.license_scan("text").alias("f")).select("doc_id", "f.*").collect():
         n, places = phrase_places(of(r))
