@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tastebase.functions.clock import WEEK_DAYS
@@ -74,16 +76,25 @@ _TIME = r"(1[0-2]|0?[1-9])(?::([0-5][0-9]))?\s*([ap])m"
 _RANGE = rf"(?iU)^\s*{_TIME}\s*-\s*{_TIME}\s*$"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _stretch(day: Column, text: Column) -> Column:
     """A text such as '9am - 9:30pm' on a day of the week (0 is Sunday) as minutes of the week; NULL for other texts."""
-    found = [F.regexp_extract(text, _RANGE, group) for group in range(1, 7)]
-    opens, closes = (hour.try_cast("int") % 12 * 60 + F.coalesce(minute.try_cast("int"), F.lit(0))
-                     + F.when(F.lower(half) == "p", DAY // 2).otherwise(0)
-                     for hour, minute, half in (found[:3], found[3:]))
-    closes = F.when(closes <= opens, closes + DAY).otherwise(closes)
+    def minute_of_day(found: Column, first: int) -> Column:
+        return (found[first].try_cast("int") % 12 * 60 + F.coalesce(found[first + 1].try_cast("int"), F.lit(0))
+                + F.when(F.lower(found[first + 2]) == "p", DAY // 2).otherwise(0))
+
+    def placed(times: Column) -> Column:
+        closes = F.when(times[1] <= times[0], times[1] + DAY).otherwise(times[1])
+        return F.when(times[0].isNotNull(), F.struct((day * DAY + times[0]).alias("start"), (day * DAY + closes).alias("end")))
+
+    found = F.array(*[F.regexp_extract(text, _RANGE, group) for group in range(1, 7)])
+    times = _once(found, lambda f: F.array(minute_of_day(f, 0), minute_of_day(f, 3)))
     whole_day = text.rlike(r"(?iU)^\s*open 24 hours\s*$")
-    return F.when(whole_day, F.struct((day * DAY).alias("start"), ((day + 1) * DAY).alias("end"))).when(
-        opens.isNotNull(), F.struct((day * DAY + opens).alias("start"), (day * DAY + closes).alias("end")))
+    return F.when(whole_day, F.struct((day * DAY).alias("start"), ((day + 1) * DAY).alias("end"))).otherwise(_once(times, placed))
 
 
 def _joined(stretches: Column) -> Column:
@@ -111,12 +122,16 @@ def weekly_open_times(restaurants: DataFrame) -> DataFrame:
         lambda part: F.struct((F.array_position(days, entry["key"]) - 1).cast("int").alias("day"), part.alias("part")))))
     open_ = F.filter(F.transform(F.filter(texts, lambda t: t["day"] >= 0), lambda t: _stretch(t["day"], t["part"])),
                      lambda stretch: stretch.isNotNull())
-    rows = restaurants.select("id", F.array_distinct(open_).alias("open")).where(F.size("open") > 0)
-    weeks = F.flatten(F.transform(F.array(F.lit(0), F.lit(WEEK), F.lit(2 * WEEK)), lambda shift: F.transform(
-        "open", lambda s: F.struct((s["start"] + shift).alias("start"), (s["end"] + shift).alias("end")))))
-    rows = rows.select("id", _joined(F.array_sort(weeks)).alias("open"))
-    always = F.exists("open", lambda s: s["end"] - s["start"] >= WEEK)
-    middle = F.filter("open", lambda s: (s["start"] >= WEEK) & (s["start"] < 2 * WEEK))
     whole_week = F.array(F.struct(F.lit(WEEK).alias("start"), F.lit(2 * WEEK).alias("end")))
-    return (rows.select("id", F.explode(F.when(always, whole_week).otherwise(middle)).alias("s"))
+
+    def three_weeks(stretches: Column) -> Column:
+        return F.flatten(F.transform(F.array(F.lit(0), F.lit(WEEK), F.lit(2 * WEEK)), lambda shift: F.transform(
+            stretches, lambda s: F.struct((s["start"] + shift).alias("start"), (s["end"] + shift).alias("end")))))
+
+    def middle_week(joined: Column) -> Column:
+        return F.when(F.exists(joined, lambda s: s["end"] - s["start"] >= WEEK), whole_week).otherwise(
+            F.filter(joined, lambda s: (s["start"] >= WEEK) & (s["start"] < 2 * WEEK)))
+
+    joined = _joined(F.array_sort(_once(F.array_distinct(open_), three_weeks)))
+    return (restaurants.select("id", F.explode(_once(joined, middle_week)).alias("s"))
             .select("id", (F.col("s.start") - WEEK).alias("start_minute"), (F.col("s.end") - F.col("s.start")).alias("minutes")))
