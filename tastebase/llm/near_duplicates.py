@@ -18,8 +18,9 @@ Buckets that then still hold several classes are settled by exact bounds.
 Documents that share too few shingles with other classes have no further link.
 The others are put into blocks, one for each of their rarest shared shingles,
 so that every pair that can reach the similarity meets in a block.  Small
-blocks are compared pair by pair, large ones with a few leading members at a
-time until no further link turns up.
+blocks are compared pair by pair.  Large ones are first compared with a few
+leading members at a time, which joins most classes cheaply; once no further
+link turns up, all pairs of classes that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4         # a pair at 0.8 shares a bucket with probability 0.9998
 LEADERS = 4                 # members of a bucket that the others are compared with
-SMALL = 32                  # members up to which all pairs of a bucket are compared
+SMALL = 32                  # members up to which all pairs of a bucket are compared at once
+CELL_ROWS, CELL_BYTES = 1000, 2_000_000    # members, and bytes of their shingles, on either side of one comparison of many pairs
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -249,6 +251,64 @@ def links(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) ->
     return pairs.join(a, "a").join(b, "b").where(_jaccard("set_a", "set_b") >= similarity).select("a", "b")
 
 
+def _links_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """The linked pairs of an ``odd`` row and another row of a different class."""
+    sides = [cell[cell["odd"]], cell[~cell["odd"]]]
+    sets = [[np.frombuffer(s, dtype=np.uint32) for s in side["shingles"]] for side in sides]
+    if not all(sets):
+        return pd.DataFrame({"a": cell["doc_id"][:0], "b": cell["doc_id"][:0]})
+    sizes = [np.array([len(s) for s in side]) for side in sets]
+    values = [np.concatenate(side) for side in sets]
+    both = np.intersect1d(*values)
+    places = []
+    for value, size in zip(values, sizes):
+        known = np.isin(value, both)
+        places.append((np.repeat(np.arange(len(size)), size)[known], np.searchsorted(both, value[known])))
+    shared = np.zeros((len(sizes[0]), len(sizes[1])))
+    for start in range(0, len(both), 4096):
+        held = []
+        for (row, at), size in zip(places, sizes):
+            here = (at >= start) & (at < start + 4096)
+            held.append(np.zeros((len(size), min(4096, len(both) - start)), dtype=np.float32))
+            held[-1][row[here], at[here] - start] = 1
+        shared += held[0] @ held[1].T
+    similar = shared / np.maximum(sizes[0][:, None] + sizes[1] - shared, 1) >= SIMILARITY
+    a, b = np.nonzero(similar & (sides[0]["class_id"].to_numpy()[:, None] != sides[1]["class_id"].to_numpy()))
+    return pd.DataFrame({"a": sides[0]["doc_id"].to_numpy()[a], "b": sides[1]["doc_id"].to_numpy()[b]})
+
+
+def links_between_classes(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links (a, b) between different classes in the buckets of ``large``, a result of ``unsettled``.
+
+    The members outside a bucket's largest class are compared with all members.
+    Both are dealt into parts of bounded size, and each pair of parts is a cell
+    of its own, so that many tasks share a large bucket.
+    """
+    def parts(rows: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(rows / CELL_ROWS, size / CELL_BYTES, F.lit(1))).cast("int")
+
+    sized = large.join(sets.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
+    main = (sized.groupBy("bucket", "class_id").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+            .groupBy("bucket").agg(F.max(F.struct("rows", "class_id", "bytes")).alias("main"),
+                                   F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+            .select("bucket", F.col("main.class_id").alias("main"), parts(F.col("rows"), F.col("bytes")).alias("all_parts"),
+                    parts(F.col("rows") - F.col("main.rows"), F.col("bytes") - F.col("main.bytes")).alias("odd_parts")))
+    members = large.select("bucket", "doc_id", "class_id").join(main, "bucket")
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    odd = (members.where("class_id <> main")
+           .select("bucket", "doc_id", "class_id", F.lit(True).alias("odd"), dealt("odd_parts").alias("i"), every("all_parts").alias("j")))
+    rest = members.select("bucket", "doc_id", "class_id", F.lit(False).alias("odd"), every("odd_parts").alias("i"), dealt("all_parts").alias("j"))
+    id_type = large.schema["doc_id"].dataType.simpleString()
+    return (odd.unionByName(rest).join(sets, "doc_id").groupBy("bucket", "i", "j")
+            .applyInPandas(_links_of_cell, f"a {id_type}, b {id_type}").distinct())
+
+
 def linked_classes(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of all members with a near duplicate."""
     buckets = shared_buckets(members)
@@ -266,9 +326,11 @@ def linked_classes(members: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = leader_pairs(large, [-F.col("weight"), *some])
         found = saved(links(pairs if turn else pairs.unionByName(all_pairs(left)).distinct(), sets), "links")
         if found.isEmpty():
-            return classes
+            break
         edges = edges.unionByName(found)
         classes = components(edges)
+    found = saved(links_between_classes(large, sets), "links")
+    return classes if found.isEmpty() else components(edges.unionByName(found))
 
 
 def components(edges: DataFrame) -> DataFrame:

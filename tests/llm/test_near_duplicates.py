@@ -97,6 +97,36 @@ def test_pairs_within_a_large_template_group(spark):
     assert sorted((r["class_id"], r["doc_id"]) for r in found) == [(i, i + 1) for i in range(0, 16, 2)]
 
 
+def form_letters():
+    """Texts made up for the test, filled in at five places so that any two differ in three or more, and eleven more that each differ from one in one."""
+    filled = [[(a + b * x + c * x * x) % 11 for x in range(5)] for c in range(10, -1, -1) for b in range(10, -1, -1) for a in range(11)]
+    filled += [[(v + 1) % 11 if x == a % 5 else v for x, v in enumerate(filled[1320 + a])] for a in range(11)]
+    # 50 shingles, five of them for each place: similarity 0.82 with one difference, 0.67 with two.
+    return [(i, " ".join(f"v{p // 10}x{values[p // 10]}" if p % 10 == 5 else f"t{p}" for p in range(54)))
+            for i, values in enumerate(filled)]
+
+
+def test_no_link_is_lost_in_large_groups_of_different_texts(spark):
+    table = spark.createDataFrame(form_letters(), "doc_id long, text string")
+    # All in one bucket, as texts from one form may be.
+    members = table.selectExpr("doc_id", "array(1L) AS bands")
+    found = nd.linked_classes(members, table).where("doc_id <> class_id").collect()
+    assert sorted((r["class_id"], r["doc_id"]) for r in found) == [(1320 + a, 1331 + a) for a in range(11)]
+
+
+def test_links_of_a_large_group_dealt_into_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(nd, "CELL_ROWS", 7)
+    pick = random.Random(3)
+    sets = {i: set(pick.sample(range(24), 20)) for i in range(60)}
+    rows = [(1, 60, i, i // 20, 1.0) for i in sets]
+    large = spark.createDataFrame(rows, "bucket long, size long, doc_id long, class_id long, weight double")
+    stored = spark.createDataFrame([(i, bytearray(np.array(sorted(s), dtype=np.uint32).tobytes())) for i, s in sets.items()],
+                                   "doc_id long, shingles binary")
+    found = {tuple(sorted(r)) for r in nd.links_between_classes(large, stored).collect()}
+    want = {(i, j) for i in sets for j in sets if i // 20 < j // 20 and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert want and found == want
+
+
 def test_repeated_lines_do_not_hide_near_duplicates(spark):
     rows = []
     for i in range(12):
