@@ -59,6 +59,16 @@ def test_script_directly_inside_the_main_element(spark):
     assert [(r.source, r.payload, r.is_valid) for r in rows] == [("json_ld", "[2]", True)]
 
 
+def test_python_gets_large_pages_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield batch[["v"]].map(len).sum().to_frame("size")
+
+    pages = spark.range(0, 200, 1, 1).selectExpr("repeat(cast(id % 10 AS string), 100000) AS v")
+    sizes = [r["size"] for r in pages.mapInPandas(size, "size long").collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) < 5_000_000
+
+
 def test_null_uuid_of_a_menu_item_is_not_its_id(spark):
     body = ('{"restaurant": {"menu_category_list": [{"name": "c", "menu_item_list": '
             '[{"uuid": null, "id": 1}, {"id": 2}, {"uuid": "u", "id": 3}]}]}}')
