@@ -8,7 +8,7 @@ from tastebase.functions.jsontext import is_json_document
 from tastebase.functions.markup import select_inner
 from tastebase.functions.text import decode_entities
 from tastebase.operators import captures, links
-from tastebase.operators.providers import grubhub, yelp
+from tastebase.operators.providers import grubhub, ubereats, yelp
 from tests.pages import capture, captures_df
 
 
@@ -69,6 +69,13 @@ def test_python_gets_large_pages_in_small_batches(spark):
     assert sum(sizes) == 20_000_000 and max(sizes) < 5_000_000
 
 
+def test_store_pages_are_walked_once(spark):
+    page = "<main id=\"main-content\"><script>{\"@id\": \"u\"}</script></main>"
+    found = ubereats.structured_data(captures_df(spark, [capture(1, "ubereats", "detail", page, parent_key="k")]))
+    assert [r.ld["@id"] for r in found.collect()] == ["u"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_null_uuid_of_a_menu_item_is_not_its_id(spark):
     body = ('{"restaurant": {"menu_category_list": [{"name": "c", "menu_item_list": '
             '[{"uuid": null, "id": 1}, {"id": 2}, {"uuid": "u", "id": 3}]}]}}')
