@@ -30,7 +30,7 @@ def medium(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tastebase-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="tastebase-tests", shuffle_partitions=4, extra={"spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tastebase-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
